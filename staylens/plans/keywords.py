@@ -14,6 +14,7 @@ from staylens.operators import tfidf
 from staylens.operators.ranking import global_rank
 from staylens.operators.spatial import assign, listing_points
 from staylens.plans import inputs
+from staylens.plans import sqlparts as _q
 from staylens.sources.store import append_once, new_output_path, read_tsv, write_tsv
 
 DEFAULT_LISTING = 1144813
@@ -295,3 +296,201 @@ def substring_neighbourhood_keywords(
     dfs = sub.substring_document_frequency(tf.select("term"), members, "neighbourhood", "substring_neighbourhood")
     scored = tfidf.score_terms(tf, dfs, n_docs).select("term", "score")
     return global_rank(scored, F.desc("score"), F.asc("term"))
+
+
+# --- hashed vectors and their collision-free weights --------------------------
+
+HASH_FEATURES = 1 << 20
+
+
+def hashed_tf_idf_vectors(spark: SparkSession, tables_dir: str, num_features: int = HASH_FEATURES) -> DataFrame:
+    """Sparse TF-IDF vectors of the target-cleaned descriptions: raw counts
+    hashed into ``num_features`` buckets times ln((N + 1) / (df + 1)).
+
+    Fitting the IDF is one distributed aggregation (an eager step); the
+    vectors stay sparse and are never densified.
+    """
+    from pyspark.ml.feature import IDF, HashingTF
+
+    tokens = document_tokens(spark, tables_dir)
+    counts = HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="tf").transform(tokens)
+    model = IDF(inputCol="tf", outputCol="features").fit(counts)
+    return model.transform(counts).select("listing_id", "features")
+
+
+def log_idf_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing and term: count and count * ln((N + 1) / (df + 1)), the
+    hashed vectors' weights without bucket collisions."""
+    docs = _docs(spark, tables_dir)
+    n_docs = docs.select(F.count(F.lit(1))).scalar()
+    tf = tfidf.listing_term_frequency(docs, "target")
+    dfs = tfidf.listing_document_frequency(docs, "target")
+    smoothed = F.ln((n_docs.cast("double") + 1) / (F.col("df") + 1))
+    return tf.join(dfs, "term").select(
+        "listing_id", "term", F.col("occurrences").alias("count"), (F.col("occurrences") * smoothed).alias("weight")
+    )
+
+
+# --- reference SQL (DuckDB, raw tables as views) ---------------------------------
+
+_DOCS = "docs AS (SELECT id AS listing_id, description FROM listings)"
+_MAPPED = """mapped AS (
+  SELECT DISTINCT d.listing_id, d.description FROM docs d
+  JOIN listing_neighbourhoods m ON m.listing_id = d.listing_id WHERE m.neighbourhood <> ''
+)"""
+_MEMBERS = """members AS (
+  SELECT DISTINCT m.neighbourhood, d.listing_id, d.description FROM docs d
+  JOIN listing_neighbourhoods m ON m.listing_id = d.listing_id WHERE m.neighbourhood <> ''
+)"""
+
+
+def _term_rows(source: str, key: str, profile: str) -> str:
+    """``(key, term)`` rows, one per token occurrence."""
+    return f"SELECT {key}, unnest({_q.tokens('description', profile)}) AS term FROM {source}"
+
+
+def _tf(source: str, key: str, profile: str = "target", norm: str = "distinct") -> str:
+    denominator = "count(*) OVER (PARTITION BY {k})" if norm == "distinct" else "sum(occ) OVER (PARTITION BY {k})"
+    return f"""SELECT {key}, term, occ, CAST(occ AS DOUBLE) / {denominator.format(k=key)} AS tf
+  FROM (SELECT {key}, term, count(*) AS occ FROM ({_term_rows(source, key, profile)}) GROUP BY {key}, term)"""
+
+
+def _df(source: str, key: str, profile: str) -> str:
+    return f"""SELECT term, count(DISTINCT {key}) AS df FROM ({_term_rows(source, key, profile)}) GROUP BY term"""
+
+
+TERM_FREQUENCY_SQL = f"""
+WITH {_DOCS}
+SELECT listing_id, term, occ AS occurrences, tf FROM ({_tf('docs', 'listing_id')})
+"""
+
+LISTING_INVERSE_DOCUMENT_FREQUENCY_SQL = f"""
+WITH {_DOCS}, {_MAPPED}
+SELECT term, df, (SELECT count(*) FROM mapped) / df AS idf
+FROM ({_df('docs', 'listing_id', 'listing_corpus')})
+"""
+
+NEIGHBOURHOOD_INVERSE_DOCUMENT_FREQUENCY_SQL = f"""
+WITH {_DOCS}, {_MEMBERS}
+SELECT term, df, (SELECT count(DISTINCT neighbourhood) FROM members) / df AS idf
+FROM ({_df('members', 'neighbourhood', 'neighbourhood_corpus')})
+"""
+
+
+def _score(tf: str, df: str, n: str, log: bool = False) -> str:
+    idf = f"ln(CAST({n} AS DOUBLE) / d.df)" if log else f"(CAST({n} AS DOUBLE) / d.df)"
+    return f"SELECT t.*, t.tf * {idf} AS score FROM ({tf}) t JOIN ({df}) d ON d.term = t.term"
+
+
+LISTING_KEYWORDS_SQL = f"""
+WITH {_DOCS}, {_MAPPED},
+target AS (SELECT * FROM mapped WHERE listing_id = {DEFAULT_LISTING})
+SELECT term, score FROM ({_score(_tf('target', 'listing_id'), _df('docs', 'listing_id', 'listing_corpus'),
+                                 '(SELECT count(*) FROM mapped)')})
+ORDER BY score DESC, term LIMIT {DEFAULT_K}
+"""
+
+NEIGHBOURHOOD_KEYWORDS_SQL = f"""
+WITH {_DOCS}, {_MEMBERS},
+target AS (SELECT * FROM members WHERE neighbourhood = '{DEFAULT_NEIGHBOURHOOD}')
+SELECT term, score FROM ({_score(_tf('target', 'neighbourhood'),
+                                 _df('members', 'neighbourhood', 'neighbourhood_corpus'),
+                                 '(SELECT count(DISTINCT neighbourhood) FROM members)')})
+ORDER BY score DESC, term LIMIT {DEFAULT_K}
+"""
+
+LISTING_KEYWORDS_ALL_SQL = f"""
+WITH {_DOCS}, {_MAPPED}
+SELECT listing_id, term, score, rank FROM (
+  SELECT listing_id, term, score,
+         CAST(row_number() OVER (PARTITION BY listing_id ORDER BY score DESC, term) AS INT) AS rank
+  FROM ({_score(_tf('mapped', 'listing_id'), _df('docs', 'listing_id', 'listing_corpus'),
+                '(SELECT count(*) FROM mapped)')})
+) WHERE rank <= {DEFAULT_K}
+"""
+
+
+def _grouped_keywords_sql(members_cte: str) -> str:
+    return f"""
+WITH {members_cte}
+SELECT neighbourhood, term, score, rank FROM (
+  SELECT neighbourhood, term, score,
+         CAST(row_number() OVER (PARTITION BY neighbourhood ORDER BY score DESC, term) AS INT) AS rank
+  FROM ({_score(_tf('members', 'neighbourhood'), _df('members', 'neighbourhood', 'neighbourhood_corpus'),
+                '(SELECT count(DISTINCT neighbourhood) FROM members)')})
+) WHERE rank <= {DEFAULT_K}
+"""
+
+
+NEIGHBOURHOOD_KEYWORDS_ALL_SQL = _grouped_keywords_sql(f"{_DOCS}, {_MEMBERS}")
+
+POLYGON_NEIGHBOURHOOD_KEYWORDS_SQL = _grouped_keywords_sql(
+    f"{_q.ASSIGNED_CTE},\nmembers AS (SELECT neighbourhood, listing_id, description FROM assigned "
+    "WHERE neighbourhood IS NOT NULL)"
+)
+
+CONVENTIONAL_LISTING_KEYWORDS_SQL = f"""
+WITH {_DOCS}, {_MAPPED},
+target AS (SELECT * FROM mapped WHERE listing_id = {DEFAULT_LISTING})
+SELECT term, score FROM ({_score(_tf('target', 'listing_id', 'conventional', 'total'),
+                                 _df('mapped', 'listing_id', 'conventional'),
+                                 '(SELECT count(*) FROM mapped)', log=True)})
+ORDER BY score DESC, term LIMIT {DEFAULT_K}
+"""
+
+CONVENTIONAL_NEIGHBOURHOOD_KEYWORDS_SQL = f"""
+WITH {_DOCS}, {_MEMBERS},
+target AS (SELECT * FROM members WHERE neighbourhood = '{DEFAULT_NEIGHBOURHOOD}')
+SELECT term, score FROM ({_score(_tf('target', 'neighbourhood', 'conventional_neighbourhood', 'total'),
+                                 _df('members', 'neighbourhood', 'conventional_neighbourhood'),
+                                 '(SELECT count(DISTINCT neighbourhood) FROM members)', log=True)})
+ORDER BY score DESC, term LIMIT {DEFAULT_K}
+"""
+
+
+def _substring_df(source: str, key: str, profile: str) -> str:
+    text = _q.clean(f"coalesce(description, {_q.EMPTY})", profile)
+    return f"""SELECT t.term, count(DISTINCT c.{key}) AS df
+  FROM (SELECT DISTINCT term FROM tf) t
+  JOIN (SELECT {key}, {text} AS text FROM {source}) c ON contains(c.text, t.term)
+  GROUP BY t.term"""
+
+
+SUBSTRING_LISTING_KEYWORDS_SQL = f"""
+WITH {_DOCS}, {_MAPPED},
+target AS (SELECT * FROM mapped WHERE listing_id = {DEFAULT_LISTING}),
+tf AS ({_tf('target', 'listing_id')})
+SELECT term, score, CAST(row_number() OVER (ORDER BY score DESC, term) AS INT) AS rank
+FROM ({_score('SELECT * FROM tf', _substring_df('docs', 'listing_id', 'substring_listing'),
+              '(SELECT count(*) FROM mapped)')})
+"""
+
+SUBSTRING_NEIGHBOURHOOD_KEYWORDS_SQL = f"""
+WITH {_DOCS}, {_MEMBERS},
+target AS (SELECT * FROM members WHERE neighbourhood = '{DEFAULT_NEIGHBOURHOOD}'),
+tf AS ({_tf('target', 'neighbourhood')})
+SELECT term, score, CAST(row_number() OVER (ORDER BY score DESC, term) AS INT) AS rank
+FROM ({_score('SELECT * FROM tf', _substring_df('members', 'neighbourhood', 'substring_neighbourhood'),
+              '(SELECT count(DISTINCT neighbourhood) FROM members)')})
+"""
+
+LOG_IDF_TERM_WEIGHTS_SQL = f"""
+WITH {_DOCS}
+SELECT t.listing_id, t.term, t.occ AS count,
+       t.occ * ln((CAST((SELECT count(*) FROM docs) AS DOUBLE) + 1) / (d.df + 1)) AS weight
+FROM ({_tf('docs', 'listing_id')}) t JOIN ({_df('docs', 'listing_id', 'target')}) d ON d.term = t.term
+"""
+
+DOCUMENT_TOKENS_SQL = f"SELECT id AS listing_id, {_q.tokens('description', 'target')} AS tokens FROM listings"
+
+NEIGHBOURHOOD_DOCUMENTS_SQL = f"""
+WITH {_DOCS}, {_MEMBERS}
+SELECT neighbourhood, count(*) AS listings,
+       string_agg(coalesce(description, ''), ' ' ORDER BY listing_id) AS text
+FROM members GROUP BY neighbourhood
+"""
+
+CLEAN_DESCRIPTIONS_SQL = "SELECT id AS listing_id, " + ", ".join(
+    f"{_q.clean('description', p)} AS {p}"
+    for p in ("target", "listing_corpus", "neighbourhood_corpus", "substring_listing", "substring_neighbourhood")
+) + " FROM listings"

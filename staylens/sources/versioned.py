@@ -1,0 +1,73 @@
+"""A current-state table kept as numbered snapshots.
+
+Each merge writes a complete new snapshot ``version=N`` next to the old ones
+and is committed by Spark's job commit (a ``_SUCCESS`` marker); readers take
+the newest committed snapshot. A merge that would change nothing writes
+nothing, so rerunning on the same input leaves the table as it is. The state
+rows are ``(listing_id, date, code)`` where ``code`` packs scrape time and
+flag (see :mod:`staylens.operators.calendar`), so merging is a ``max``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.operators.calendar import decode_table, merge_codes
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Snapshot numbers under ``path`` whose write was committed."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    versions = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            versions.append(int(name.split("=", 1)[1]))
+    return sorted(versions)
+
+
+def read_codes(spark: SparkSession, path: str) -> DataFrame | None:
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path}/version={versions[-1]}")
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed snapshot, decoded to ``(listing_id, date,
+    available, scraped_at)``."""
+    codes = read_codes(spark, path)
+    if codes is None:
+        return spark.createDataFrame([], "listing_id long, date date, available boolean, scraped_at timestamp")
+    return decode_table(codes)
+
+
+def merge_into_state(spark: SparkSession, coded: DataFrame, path: str) -> DataFrame:
+    """Upsert coded rows into the state table at ``path`` and return the state."""
+    incoming = merge_codes(coded)
+    current = read_codes(spark, path)
+    if current is None:
+        merged = incoming
+        changed = True
+    else:
+        newer = incoming.alias("i").join(current.alias("c"), ["listing_id", "date"], "left").where(
+            F.col("c.code").isNull() | (F.col("i.code") > F.col("c.code"))
+        )
+        changed = not newer.isEmpty()
+        merged = merge_codes(current.unionByName(incoming))
+    if changed:
+        versions = committed_versions(spark, path)
+        next_version = (versions[-1] + 1) if versions else 1
+        merged.repartitionByRange("date", "listing_id").write.mode("errorifexists").parquet(
+            f"{path}/version={next_version}"
+        )
+    return read_state(spark, path)
