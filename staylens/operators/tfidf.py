@@ -68,7 +68,10 @@ def listing_term_frequency(docs: DataFrame, profile: str = "target", tf_norm: st
         denominator = F.size("tokens")
     else:
         denominator = F.size(F.array_distinct("tokens"))
-    per_doc = tokens.select(KEY_LISTING, denominator.cast("long").alias("terms"), F.explode("tokens").alias("term"))
+    # The denominator is projected before the explode: in one select with a
+    # generator, Spark would evaluate it again for every exploded token.
+    sized = tokens.select(KEY_LISTING, denominator.cast("long").alias("terms"), "tokens")
+    per_doc = sized.select(KEY_LISTING, "terms", F.explode("tokens").alias("term"))
     counts = per_doc.groupBy(KEY_LISTING, "terms", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     return counts.select(
         KEY_LISTING, "term", "occurrences", (F.col("occurrences") / F.col("terms")).alias("tf")
