@@ -22,15 +22,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Snapshot numbers under ``path`` whose write was committed."""
+def committed_versions(spark: SparkSession, path: str, prefix: str = "version") -> list[int]:
+    """Numbers N of the ``<prefix>=N`` folders under ``path`` whose write was committed."""
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     versions = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(prefix + "=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
             versions.append(int(name.split("=", 1)[1]))
     return sorted(versions)
 

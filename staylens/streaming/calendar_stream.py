@@ -14,6 +14,10 @@ resumes without losing or repeating rows.
 * ``deltas``: per night, how the number of free listings and of listings with
   a row changed in this batch, found by comparing each touched key with the
   state before the batch (batches with a smaller id).
+
+Every ``compact_every`` batches the change log up to that batch is folded into
+a snapshot (``snapshots/upto=N``), so the state before a batch is one snapshot
+plus fewer than ``compact_every`` log batches, however long the stream runs.
 """
 
 from __future__ import annotations
@@ -22,6 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.calendar import coded_rows, decode_table, merge_codes
+from staylens.sources.versioned import committed_versions
+
+COMPACT_EVERY = 20
 
 CALENDAR_SCHEMA = "listing_id long, date date, available string, price string, scraped_at timestamp"
 
@@ -35,25 +42,52 @@ def calendar_stream(spark: SparkSession, source_dir: str, glob: str | None = Non
     return reader.parquet(source_dir)
 
 
-def _changes_before(spark: SparkSession, changes_path: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
+def _log(spark: SparkSession, changes_path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(changes_path)
+        return spark.read.parquet(changes_path)
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return None
         raise
-    return log.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def fold_batch(batch: DataFrame, batch_id: int, out_path: str, with_counts: bool) -> None:
+def _changes_before(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
+    """Codes of all batches before ``batch_id``: the newest snapshot taken at
+    or before it plus the log batches after that snapshot."""
+    snapshots = [n for n in committed_versions(spark, f"{out_path}/snapshots", "upto") if n <= batch_id]
+    log = _log(spark, f"{out_path}/changes")
+    upto = snapshots[-1] if snapshots else 0
+    parts = []
+    if snapshots:
+        parts.append(spark.read.parquet(f"{out_path}/snapshots/upto={upto}"))
+    if log is not None:
+        parts.append(log.where((F.col("batch_id") >= upto) & (F.col("batch_id") < batch_id)).drop("batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _compact(spark: SparkSession, out_path: str, batch_id: int) -> None:
+    """Fold everything before ``batch_id`` into ``snapshots/upto=batch_id``."""
+    before = _changes_before(spark, out_path, batch_id)
+    if before is not None:
+        merge_codes(before).write.mode("overwrite").parquet(f"{out_path}/snapshots/upto={batch_id}")
+
+
+def fold_batch(
+    batch: DataFrame, batch_id: int, out_path: str, with_counts: bool, compact_every: int = COMPACT_EVERY
+) -> None:
     """Fold one micro-batch into the change log (and the count deltas)."""
     spark = batch.sparkSession
     changes_path = f"{out_path}/changes"
+    if batch_id > 0 and batch_id % compact_every == 0:
+        _compact(spark, out_path, batch_id)
     fresh = merge_codes(coded_rows(batch)).persist()
     if with_counts:
-        before = _changes_before(spark, changes_path, batch_id)
+        before = _changes_before(spark, out_path, batch_id)
         if before is None:
             old = fresh.select("listing_id", "date", F.lit(None).cast("long").alias("old"))
         else:
@@ -81,11 +115,12 @@ def run_calendar_stream(
     with_counts: bool = False,
     max_files_per_trigger=None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Start the stream; with ``available_now`` it processes what is there and stops."""
     stream = calendar_stream(spark, source_dir, glob, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda batch, batch_id: fold_batch(batch, batch_id, out_path, with_counts)
+        lambda batch, batch_id: fold_batch(batch, batch_id, out_path, with_counts, compact_every)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -93,9 +128,11 @@ def run_calendar_stream(
 
 
 def current_state(spark: SparkSession, out_path: str) -> DataFrame:
-    """``(listing_id, date, available, scraped_at)`` from the change log."""
-    log = spark.read.parquet(f"{out_path}/changes").drop("batch_id")
-    return decode_table(merge_codes(log))
+    """``(listing_id, date, available, scraped_at)``: the newest snapshot and
+    the log batches after it."""
+    log = spark.read.parquet(f"{out_path}/changes")
+    last = log.agg(F.max("batch_id")).first()[0]
+    return decode_table(merge_codes(_changes_before(spark, out_path, last + 1)))
 
 
 def free_counts(spark: SparkSession, out_path: str) -> DataFrame:

@@ -32,18 +32,24 @@ def write_file(path, rows):
     pq.write_table(pa.table([pa.array(list(c), type=f.type) for c, f in zip(columns, schema)], schema=schema), path)
 
 
-def test_resume_after_stop_equals_batch_merge(spark, tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_resume_after_stop_equals_batch_merge(spark, tmp_path, compact_every):
     source = tmp_path / "landing"
     source.mkdir()
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     write_file(source / "part-0.parquet", BATCHES[0])
     write_file(source / "part-1.parquet", BATCHES[1])
     # The first run handles two files, one per micro-batch, and stops.
-    cs.run_calendar_stream(spark, str(source), out, checkpoint, with_counts=True, max_files_per_trigger=1).awaitTermination()
+    cs.run_calendar_stream(spark, str(source), out, checkpoint, with_counts=True, max_files_per_trigger=1,
+                           compact_every=compact_every).awaitTermination()
     write_file(source / "part-2.parquet", BATCHES[2])
     write_file(source / "part-3.parquet", BATCHES[3])
     # The restarted run resumes from the checkpoint with the two new files.
-    cs.run_calendar_stream(spark, str(source), out, checkpoint, with_counts=True, max_files_per_trigger=1).awaitTermination()
+    cs.run_calendar_stream(spark, str(source), out, checkpoint, with_counts=True, max_files_per_trigger=1,
+                           compact_every=compact_every).awaitTermination()
 
     expected_state = latest_state(spark.read.parquet(str(source)))
     got_state = cs.current_state(spark, out)
@@ -52,6 +58,7 @@ def test_resume_after_stop_equals_batch_merge(spark, tmp_path):
     assert counts == sorted(map(tuple, free_counts_from_state(expected_state).collect()))
     assert counts == [(NIGHT, 2, 3), (NEXT, 0, 1)]
     assert spark.read.parquet(f"{out}/changes").select("batch_id").distinct().count() == 4
+    assert (tmp_path / "out" / "snapshots" / "upto=2" / "_SUCCESS").exists() == (compact_every == 2)
 
 
 def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
