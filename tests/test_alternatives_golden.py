@@ -10,6 +10,7 @@ from staylens.plans import prices as P
 
 NIGHT = "2017-05-28"
 E, P_ = "Entire home/apt", "Private room"
+# Made-up listings for the test.
 # id, city, room type, price, latitude, amenities, calendar flag on the night (None: no row)
 LISTINGS = [
     (10, "Seattle", E, "$100.00", "47.600", '{TV,"Wireless Internet",Kitchen}', "t"),

@@ -15,6 +15,7 @@ def square(x0, y0, x1, y1):
     return [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
 
 
+# Made-up shapes and points for the test.
 # A: square (0,0)-(4,4) with a hole (1,1)-(2,2), plus a second square (10,10)-(12,12); ring left open.
 A = {"type": "MultiPolygon", "coordinates": [[square(0, 0, 4, 4), square(1, 1, 2, 2)], [square(10, 10, 12, 12)[:-1]]]}
 # B: square (3,3)-(6,6), clockwise.

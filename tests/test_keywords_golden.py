@@ -7,7 +7,7 @@ from tables import write_tables
 
 from staylens.plans import keywords as K
 
-# listing, neighbourhood, description
+# Made-up listings for the test: listing, neighbourhood, description
 CORPUS = [
     (1, "North", "Cozy room, cozy bed."),
     (2, "North", "Quiet; room near park"),

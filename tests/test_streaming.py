@@ -16,6 +16,7 @@ def at(hour):
     return dt.datetime(2026, 2, 20, hour, tzinfo=dt.timezone.utc)
 
 
+# Made-up scrape rows for the test, one list per arriving file.
 BATCHES = [
     [(1, NIGHT, "t", None, at(5)), (2, NIGHT, "f", None, at(5)), (1, NEXT, "f", None, at(5))],
     [(1, NIGHT, "f", None, at(9)), (3, NIGHT, "t", None, at(9))],
