@@ -20,12 +20,12 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # ASCII white space as a byte-string split sees it: space, tab, LF, CR, VT, FF.
 ASCII_WHITESPACE_CLASS = r"[ \t\n\r\x0B\f]"
-TOKEN_PATTERN = r"[^ \t\n\r\x0B\f]+"
+SEPARATOR_PATTERN = r"[ \t\n\r\x0B\f]+"
 
 # Unicode white space (the White_Space property), for the conventional profiles:
 # U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029,
 # U+202F, U+205F, U+3000.
-UNICODE_TOKEN_PATTERN = r"[^\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+UNICODE_SEPARATOR_PATTERN = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 # Each profile: characters replaced by one space, characters deleted, whether
 # the two characters 's are replaced by a space (after the single characters),
@@ -81,8 +81,10 @@ def tokenize(text: Column, unicode_whitespace: bool = False) -> Column:
 
     A null text gives an empty array.
     """
-    pattern = UNICODE_TOKEN_PATTERN if unicode_whitespace else TOKEN_PATTERN
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+    separator = UNICODE_SEPARATOR_PATTERN if unicode_whitespace else SEPARATOR_PATTERN
+    pieces = F.split(F.coalesce(text, F.lit("")), separator)
+    # Leading or trailing white space leaves one empty piece at that end.
+    return F.filter(pieces, lambda token: token != "")
 
 
 def clean_tokens(text: Column, profile: str) -> Column:

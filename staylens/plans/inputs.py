@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.sources.tables import read_table
 from staylens.sources.typed import named_pairs, truth_pairs, typed_listings, typed_shapes
