@@ -89,49 +89,78 @@ def neighbourhood_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_keyword_scores(
-    spark: SparkSession, tables_dir: str, listing_id: int = DEFAULT_LISTING
+    spark: SparkSession,
+    tables_dir: str,
+    listing_id: int = DEFAULT_LISTING,
+    tf_norm: str = "distinct",
+    idf: str = "ratio",
+    target_profile: str = "target",
+    corpus_profile: str = "listing_corpus",
+    mapped_only: bool = True,
 ) -> DataFrame:
-    """All scored terms of one mapped listing (``term, occurrences, tf, df, score``)."""
+    """All scored terms of one listing (``term, occurrences, tf, df, score``).
+
+    Defaults: the listing must be mapped, N counts mapped listings while df
+    counts every listing, tf divides by distinct terms, idf = N / df, and the
+    corpus is cleaned with its own profile. ``mapped_only=False`` uses all
+    listings for N and the target; ``tf_norm="total"``, ``idf="log"`` and
+    ``corpus_profile="target"`` give the conventional choices.
+    """
     docs = _docs(spark, tables_dir)
-    mapping = inputs.mapping(spark, tables_dir)
-    mapped = tfidf.mapped_listing_ids(docs, mapping)
-    n_docs = mapped.select(F.count(F.lit(1))).scalar()
-    target = docs.where(F.col("listing_id") == F.lit(listing_id).cast("long")).join(mapped, "listing_id", "left_semi")
-    tf = tfidf.listing_term_frequency(target, "target")
+    if mapped_only:
+        population = tfidf.mapped_listing_ids(docs, inputs.mapping(spark, tables_dir))
+    else:
+        population = docs.select("listing_id")
+    n_docs = population.select(F.count(F.lit(1))).scalar()
+    target = docs.where(F.col("listing_id") == F.lit(listing_id).cast("long")).join(
+        population, "listing_id", "left_semi"
+    )
+    tf = tfidf.listing_term_frequency(target, target_profile, tf_norm)
     # One description's distinct terms: bounded by the size of one row.
     terms = F.broadcast(tf.select("term"))
-    corpus = docs.select(F.explode(F.array_distinct(clean_tokens(F.col("description"), "listing_corpus"))).alias("term"))
+    corpus = docs.select(F.explode(F.array_distinct(clean_tokens(F.col("description"), corpus_profile))).alias("term"))
     dfs = corpus.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return tfidf.score_terms(tf, dfs, n_docs)
+    return tfidf.score_terms(tf, dfs, n_docs, idf)
 
 
 def listing_keywords(
-    spark: SparkSession, tables_dir: str, listing_id: int = DEFAULT_LISTING, k: int = DEFAULT_K
+    spark: SparkSession, tables_dir: str, listing_id: int = DEFAULT_LISTING, k: int = DEFAULT_K, **options
 ) -> DataFrame:
-    """The k best ``(term, score)`` of one listing, scored against all listings."""
-    return tfidf.top_terms(listing_keyword_scores(spark, tables_dir, listing_id), k)
+    """The k best ``(term, score)`` of one listing, scored against all listings.
+
+    ``options`` are those of :func:`listing_keyword_scores`.
+    """
+    return tfidf.top_terms(listing_keyword_scores(spark, tables_dir, listing_id, **options), k)
 
 
 def neighbourhood_keyword_scores(
-    spark: SparkSession, tables_dir: str, neighbourhood: str = DEFAULT_NEIGHBOURHOOD
+    spark: SparkSession,
+    tables_dir: str,
+    neighbourhood: str = DEFAULT_NEIGHBOURHOOD,
+    tf_norm: str = "distinct",
+    idf: str = "ratio",
+    target_profile: str = "target",
+    corpus_profile: str = "neighbourhood_corpus",
 ) -> DataFrame:
+    """All scored terms of one neighbourhood's pooled descriptions, with the
+    same switches as :func:`listing_keyword_scores`."""
     members = tfidf.neighbourhood_members(_docs(spark, tables_dir), inputs.mapping(spark, tables_dir))
     n_docs = members.select(F.count_distinct("neighbourhood")).scalar()
     target = members.where(F.col("neighbourhood") == F.lit(neighbourhood))
-    tf = tfidf.grouped_term_frequency(target, "neighbourhood", "target")
+    tf = tfidf.grouped_term_frequency(target, "neighbourhood", target_profile, tf_norm)
     pairs = members.select(
         "neighbourhood",
-        F.explode(F.array_distinct(clean_tokens(F.col("description"), "neighbourhood_corpus"))).alias("term"),
+        F.explode(F.array_distinct(clean_tokens(F.col("description"), corpus_profile))).alias("term"),
     ).join(tf.select("term"), "term", "left_semi")
     dfs = pairs.groupBy("term").agg(F.count_distinct("neighbourhood").alias("df"))
-    return tfidf.score_terms(tf, dfs, n_docs)
+    return tfidf.score_terms(tf, dfs, n_docs, idf)
 
 
 def neighbourhood_keywords(
-    spark: SparkSession, tables_dir: str, neighbourhood: str = DEFAULT_NEIGHBOURHOOD, k: int = DEFAULT_K
+    spark: SparkSession, tables_dir: str, neighbourhood: str = DEFAULT_NEIGHBOURHOOD, k: int = DEFAULT_K, **options
 ) -> DataFrame:
     """The k best ``(term, score)`` of one neighbourhood against all neighbourhoods."""
-    return tfidf.top_terms(neighbourhood_keyword_scores(spark, tables_dir, neighbourhood), k)
+    return tfidf.top_terms(neighbourhood_keyword_scores(spark, tables_dir, neighbourhood, **options), k)
 
 
 def _write_keywords(spark: SparkSession, keywords: DataFrame, output_path: str | None, name: str) -> DataFrame:
@@ -257,16 +286,10 @@ def conventional_neighbourhood_keywords(
     spark: SparkSession, tables_dir: str, neighbourhood: str = DEFAULT_NEIGHBOURHOOD, k: int = DEFAULT_K
 ) -> DataFrame:
     """Top k terms of one neighbourhood by textbook TF-IDF."""
-    members = tfidf.neighbourhood_members(_docs(spark, tables_dir), inputs.mapping(spark, tables_dir))
-    n_docs = members.select(F.count_distinct("neighbourhood")).scalar()
     profile = "conventional_neighbourhood"
-    target = members.where(F.col("neighbourhood") == F.lit(neighbourhood))
-    tf = tfidf.grouped_term_frequency(target, "neighbourhood", profile, tf_norm="total")
-    pairs = members.select(
-        "neighbourhood", F.explode(F.array_distinct(clean_tokens(F.col("description"), profile))).alias("term")
-    ).join(tf.select("term"), "term", "left_semi")
-    dfs = pairs.groupBy("term").agg(F.count_distinct("neighbourhood").alias("df"))
-    return tfidf.top_terms(tfidf.score_terms(tf, dfs, n_docs, idf="log"), k)
+    return neighbourhood_keywords(
+        spark, tables_dir, neighbourhood, k, tf_norm="total", idf="log", target_profile=profile, corpus_profile=profile
+    )
 
 
 # --- substring document frequency ---------------------------------------------

@@ -77,3 +77,11 @@ def test_conventional_keywords_use_total_terms_and_log(spark, corpus_dir):
     # 4 terms in listing 1; cozy appears in listings 1 (and 4, unmapped): df over mapped = 1
     assert got["cozy"] == pytest.approx(2 / 4 * math.log(4 / 1))
     assert got["room"] == pytest.approx(1 / 4 * math.log(4 / 2))
+
+
+def test_options_give_the_conventional_forms(spark, corpus_dir):
+    # all listings count (N = 5), the corpus is cleaned like the target, log idf, total-term tf
+    got = dict(scores(K.listing_keywords(spark, corpus_dir, 1, mapped_only=False, tf_norm="total", idf="log",
+                                         corpus_profile="target")))
+    assert got["cozy"] == pytest.approx(2 / 4 * math.log(5 / 2))
+    assert got["bed"] == pytest.approx(1 / 4 * math.log(5 / 1))
