@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from staylens.functions.text import clean_text, tokenize
 
 
-def substrings_between(token, min_len, max_len):
-    """All distinct substrings of ``token`` with length in [min_len, max_len]."""
+def substrings_of_lengths(token, lengths):
+    """All distinct substrings of ``token`` whose length is in ``lengths``.
+
+    Only the lengths the terms actually have are generated, so a long token
+    yields (its length x number of distinct term lengths) pieces at most, and
+    one long term does not make every long token explode.
+    """
     n = F.length(token)
-    top = F.least(max_len, n)
-    lengths = F.when(top >= min_len, F.sequence(min_len, top)).otherwise(F.array().cast("array<int>"))
+    usable = F.filter(lengths, lambda size: size <= n)
     nested = F.transform(
-        lengths, lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda start: F.substring(token, start, size))
+        usable, lambda size: F.transform(F.sequence(F.lit(1), n - size + 1), lambda start: F.substring(token, start, size))
     )
     return F.array_distinct(F.flatten(nested))
 
@@ -34,12 +38,10 @@ def substring_document_frequency(terms: DataFrame, docs: DataFrame, key: str, pr
     may share a key. Terms found nowhere get no row."""
     cleaned = clean_text(F.coalesce(F.col("description"), F.lit("")), profile)
     doc_tokens = docs.select(key, F.explode(F.array_distinct(tokenize(cleaned))).alias("token"))
-    bounds = terms.select(F.length("term").alias("n"))
-    min_len = bounds.select(F.min("n")).scalar()
-    max_len = bounds.select(F.max("n")).scalar()
+    lengths = terms.select(F.array_sort(F.collect_set(F.length("term")))).scalar()
     vocabulary = doc_tokens.select("token").distinct()
-    # Subquery values cannot enter a lambda, so they become columns first.
-    bounded = vocabulary.select("token", min_len.alias("lo"), max_len.alias("hi"))
-    pieces = bounded.select("token", F.explode(substrings_between(F.col("token"), F.col("lo"), F.col("hi"))).alias("term"))
+    # Subquery values cannot enter a lambda, so the lengths become a column first.
+    with_lengths = vocabulary.select("token", lengths.alias("lengths"))
+    pieces = with_lengths.select("token", F.explode(substrings_of_lengths(F.col("token"), F.col("lengths"))).alias("term"))
     hits = pieces.join(terms.distinct(), "term")
     return doc_tokens.join(hits, "token").groupBy("term").agg(F.count_distinct(key).alias("df"))

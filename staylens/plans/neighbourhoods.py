@@ -87,6 +87,14 @@ def assignment_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.where(~same).select("listing_id", "assigned", "labelled")
 
 
+def assignment_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(labelled, assigned, pairs)``: how often each hand label meets each
+    coordinate-based name (null when no shape contains the listing), so that
+    systematic misplacements, such as one border drawn in the wrong place,
+    stand out from scattered labelling errors."""
+    return _labelled_pairs(spark, tables_dir).groupBy("labelled", "assigned").agg(F.count(F.lit(1)).alias("pairs"))
+
+
 def listings_per_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings placed in each shape name, 0 for names with none."""
     return pricing.listings_per_neighbourhood(
@@ -156,6 +164,11 @@ FROM pairs
 
 ASSIGNMENT_MISMATCHES_SQL = f"WITH {_PAIRS} SELECT listing_id, assigned, labelled FROM pairs WHERE NOT same"
 
+ASSIGNMENT_CONFUSION_SQL = f"""
+WITH {_PAIRS}
+SELECT labelled, assigned, count(*) AS pairs FROM pairs GROUP BY labelled, assigned
+"""
+
 LISTINGS_PER_NEIGHBOURHOOD_SQL = f"""
 {_ASSIGNED}
 SELECT n.neighbourhood, count(DISTINCT a.listing_id) AS listings

@@ -72,3 +72,8 @@ def test_shapes_are_closed_and_bad_text_is_null(spark, folder, tmp_path):
 def test_listings_per_neighbourhood_counts_zero(spark, folder):
     got = {r["neighbourhood"]: r["listings"] for r in N.listings_per_neighbourhood(spark, folder).collect()}
     assert got == {"A": 3, "B": 2, "Z": 0}
+
+
+def test_confusion(spark, folder):
+    got = sorted((r["labelled"], r["assigned"] or "", r["pairs"]) for r in N.assignment_confusion(spark, folder).collect())
+    assert got == [("A", "", 1), ("A", "A", 3), ("A", "B", 2)]
