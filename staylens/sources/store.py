@@ -13,15 +13,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 from pyspark.errors import AnalysisException
 
+# Null is written as \N (the usual marker of tab-separated dumps), so an
+# empty string and a missing value stay different.
+NULL_MARKER = "\\N"
+
 _TEXT_OPTIONS = dict(
     header=False,
     quote="",
     escapeQuotes=False,
     emptyValue="",
-    nullValue="",
+    nullValue=NULL_MARKER,
     ignoreLeadingWhiteSpace=False,
     ignoreTrailingWhiteSpace=False,
 )
@@ -75,8 +79,19 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read headerless tab-separated lines with a fixed schema."""
-    return spark.read.schema(schema).options(sep="\t", **_TEXT_OPTIONS).csv(path)
+    """Read headerless tab-separated lines written by :func:`write_tsv` with a
+    fixed schema; ``\\N`` is null and an empty field is an empty string."""
+    fields = StructType.fromDDL(schema).fields
+    pieces = F.split(F.col("value"), "\t", -1)
+    return spark.read.text(path).select(
+        *[
+            F.when(F.get(pieces, i) == NULL_MARKER, F.lit(None))
+            .otherwise(F.get(pieces, i))
+            .cast(f.dataType)
+            .alias(f.name)
+            for i, f in enumerate(fields)
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str) -> None:
