@@ -67,7 +67,10 @@ def merge_into_state(spark: SparkSession, coded: DataFrame, path: str) -> DataFr
     if changed:
         versions = committed_versions(spark, path)
         next_version = (versions[-1] + 1) if versions else 1
-        merged.repartitionByRange("date", "listing_id").write.mode("errorifexists").parquet(
+        # Already hash-partitioned by the merge; sorting inside each file by
+        # night keeps row-group statistics tight for night filters without a
+        # second shuffle.
+        merged.sortWithinPartitions("date", "listing_id").write.mode("errorifexists").parquet(
             f"{path}/version={next_version}"
         )
     return read_state(spark, path)
