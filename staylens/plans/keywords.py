@@ -263,6 +263,20 @@ def polygon_neighbourhood_keywords(spark: SparkSession, tables_dir: str, k: int
     return grouped_keywords(members, "neighbourhood", k)
 
 
+def neighbourhood_keyword_drift(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``(neighbourhood, term, mapping_rank, polygon_rank)``: each name's top-k
+    terms when listings are grouped by the mapping file and when they are
+    placed by coordinates, side by side (null where a term is only in one
+    list). Large differences point at mapping rows or shapes worth checking."""
+    by_mapping = neighbourhood_keywords_all(spark, tables_dir, k).select(
+        "neighbourhood", "term", F.col("rank").alias("mapping_rank")
+    )
+    by_shape = polygon_neighbourhood_keywords(spark, tables_dir, k).select(
+        "neighbourhood", "term", F.col("rank").alias("polygon_rank")
+    )
+    return by_mapping.join(by_shape, ["neighbourhood", "term"], "full")
+
+
 # --- textbook TF-IDF -----------------------------------------------------------
 
 
@@ -517,3 +531,9 @@ CLEAN_DESCRIPTIONS_SQL = "SELECT id AS listing_id, " + ", ".join(
     f"{_q.clean('description', p)} AS {p}"
     for p in ("target", "listing_corpus", "neighbourhood_corpus", "substring_listing", "substring_neighbourhood")
 ) + " FROM listings"
+
+NEIGHBOURHOOD_KEYWORD_DRIFT_SQL = f"""
+SELECT neighbourhood, term, m.rank AS mapping_rank, p.rank AS polygon_rank
+FROM ({NEIGHBOURHOOD_KEYWORDS_ALL_SQL}) m
+FULL OUTER JOIN ({POLYGON_NEIGHBOURHOOD_KEYWORDS_SQL}) p USING (neighbourhood, term)
+"""
