@@ -223,9 +223,9 @@ def write_listing_keywords_all(
     committed by one Spark job, so a rerun after a stop neither duplicates nor
     loses listings. Returns the table's rows.
     """
-    spark_docs = _docs(spark, tables_dir)
+    docs = _docs(spark, tables_dir)
     mapping = inputs.mapping(spark, tables_dir)
-    mapped = spark_docs.join(tfidf.mapped_listing_ids(spark_docs, mapping), "listing_id", "left_semi")
+    mapped = docs.join(tfidf.mapped_listing_ids(docs, mapping), "listing_id", "left_semi")
     n_docs = mapped.select(F.count(F.lit(1))).scalar()
     path = output_path or new_output_path(spark, "listing_keywords_all")
     return append_once(
@@ -233,7 +233,7 @@ def write_listing_keywords_all(
         path,
         mapped,
         "listing_id",
-        lambda todo: listing_keywords_for(todo, spark_docs, n_docs, k),
+        lambda todo: listing_keywords_for(todo, docs, n_docs, k),
         "listing_done",
     )
 
