@@ -9,12 +9,14 @@ setting gets a private temporary folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
-from pyspark.errors import AnalysisException
+
+from staylens.sources.versioned import committed_children
 
 # Null is written as \N (the usual marker of tab-separated dumps), so an
 # empty string and a missing value stay different.
@@ -111,15 +113,6 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer.parquet(path)
 
 
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-
-
 def append_once(
     spark: SparkSession,
     path: str,
@@ -128,19 +121,25 @@ def append_once(
     compute,
     done_marker: str,
 ) -> DataFrame:
-    """Append the results for the ``key`` values of ``work`` not yet in the table.
+    """Add to the table at ``path`` the results for the ``key`` values of
+    ``work`` that no committed run has answered yet.
 
     ``compute(todo)`` returns the result rows for the pending work rows. Each
-    key also gets one marker row (``done_marker`` column true, other result
-    columns null), written in the same Spark job as its results. A job either
-    commits all its files or none, so after a stop a rerun finds every key
-    either complete or absent: nothing is answered twice and nothing is lost.
-    Returns the table's result rows.
+    key also gets one marker row (``done_marker`` true, other result columns
+    null) written in the same Spark job as its results. Every run writes its
+    own folder ``run=<id>`` and readers only see runs whose ``_SUCCESS`` marker
+    exists, so a run stopped at any point, even half way through committing,
+    counts as not done and its keys are answered again by the next run:
+    nothing is answered twice and nothing is lost. Returns the result rows.
     """
-    existing = read_table_or_none(spark, path)
+    def committed():
+        runs = committed_children(spark, path, "run")
+        return spark.read.parquet(*runs) if runs else None
+
+    existing = committed()
     todo = work if existing is None else work.join(existing.select(key).distinct(), key, "left_anti")
     results = compute(todo).withColumn(done_marker, F.lit(False))
     markers = todo.select(key).distinct().withColumn(done_marker, F.lit(True))
     rows = results.unionByName(markers, allowMissingColumns=True)
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(~F.col(done_marker)).drop(done_marker)
+    rows.write.mode("errorifexists").parquet(f"{path}/run={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+    return committed().where(~F.col(done_marker)).drop(done_marker)

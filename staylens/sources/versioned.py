@@ -35,6 +35,20 @@ def committed_versions(spark: SparkSession, path: str, prefix: str = "version")
     return sorted(versions)
 
 
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Full paths of the ``<prefix>=...`` folders under ``path`` whose write
+    was committed (they hold a ``_SUCCESS`` marker), in name order."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if child.getName().startswith(prefix + "=") and fs.exists(child.suffix("/_SUCCESS")):
+            found.append(child.toString())
+    return sorted(found)
+
+
 def read_codes(spark: SparkSession, path: str) -> DataFrame | None:
     versions = committed_versions(spark, path)
     if not versions:
