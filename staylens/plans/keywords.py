@@ -342,7 +342,8 @@ HASH_FEATURES = 1 << 20
 
 def hashed_tf_idf_vectors(spark: SparkSession, tables_dir: str, num_features: int = HASH_FEATURES) -> DataFrame:
     """Sparse TF-IDF vectors of the target-cleaned descriptions: raw counts
-    hashed into ``num_features`` buckets times ln((N + 1) / (df + 1)).
+    hashed into ``num_features`` buckets times ln((N + 1) / (df + 1)), as an
+    ML vector (``features``) and as its ``indices`` and ``values`` arrays.
 
     Fitting the IDF is one distributed aggregation (an eager step); the
     vectors stay sparse and are never densified.
@@ -352,7 +353,10 @@ def hashed_tf_idf_vectors(spark: SparkSession, tables_dir: str, num_features: in
     tokens = document_tokens(spark, tables_dir)
     counts = HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="tf").transform(tokens)
     model = IDF(inputCol="tf", outputCol="features").fit(counts)
-    return model.transform(counts).select("listing_id", "features")
+    vectors = model.transform(counts)
+    # The same vector as plain columns, read from its sparse storage.
+    raw = F.unwrap_udt("features")
+    return vectors.select("listing_id", "features", raw["indices"].alias("indices"), raw["values"].alias("values"))
 
 
 def log_idf_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,8 +32,10 @@ def test_hashed_vectors_equal_brute_force_on_real_listings(spark):
     n = len(tokens)
     got = {r["listing_id"]: r["features"] for r in K.hashed_tf_idf_vectors(spark, folder).collect()}
     assert set(got) == set(tokens)
+    plain = {r["listing_id"]: dict(zip(r["indices"], r["values"])) for r in K.hashed_tf_idf_vectors(spark, folder).collect()}
     for listing, counts in buckets.items():
         vector = dict(zip(got[listing].indices.tolist(), got[listing].values.tolist()))
+        assert plain[listing] == vector
         assert set(vector) == set(counts)
         for bucket, count in counts.items():
             assert math.isclose(vector[bucket], count * math.log((n + 1) / (df[bucket] + 1)), rel_tol=1e-12, abs_tol=1e-15)
