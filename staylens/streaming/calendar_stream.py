@@ -71,7 +71,10 @@ def _changes_before(spark: SparkSession, out_path: str, batch_id: int) -> DataFr
 
 
 def _compact(spark: SparkSession, out_path: str, batch_id: int) -> None:
-    """Fold everything before ``batch_id`` into ``snapshots/upto=batch_id``."""
+    """Fold everything before ``batch_id`` into ``snapshots/upto=batch_id``;
+    a batch replayed after a failure finds its snapshot already committed."""
+    if batch_id in committed_versions(spark, f"{out_path}/snapshots", "upto"):
+        return
     before = _changes_before(spark, out_path, batch_id)
     if before is not None:
         merge_codes(before).write.mode("overwrite").parquet(f"{out_path}/snapshots/upto={batch_id}")

@@ -72,3 +72,12 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
 
 
 SCHEMAS_SPARK = "listing_id long, date date, available string, price string, scraped_at timestamp"
+
+
+def test_replay_after_compaction(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for batch_id, rows in enumerate(BATCHES):
+        cs.fold_batch(spark.createDataFrame(rows, SCHEMAS_SPARK), batch_id, out, with_counts=True, compact_every=2)
+    # batch 2 took a snapshot; replaying it (as after a crash) must give the same result
+    cs.fold_batch(spark.createDataFrame(BATCHES[2], SCHEMAS_SPARK), 2, out, with_counts=True, compact_every=2)
+    assert sorted(map(tuple, cs.free_counts(spark, out).collect())) == [(NIGHT, 2, 3), (NEXT, 0, 1)]
