@@ -36,3 +36,11 @@ def test_calendar_filters_reach_the_scan(spark):
     df = A.alternative_listings(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(available,t)" in plan and "EqualTo(date," in plan
+
+
+@pytest.mark.parametrize("job", [K.listing_keywords_all, K.neighbourhood_keywords_all, A.alternatives_for_requests],
+                         ids=["listing_keywords_all", "neighbourhood_keywords_all", "alternatives_for_requests"])
+def test_per_group_top_k_is_trimmed_before_the_shuffle(spark, job):
+    df = job(spark, data_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
