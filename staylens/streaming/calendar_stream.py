@@ -133,14 +133,18 @@ def run_calendar_stream(
 def current_state(spark: SparkSession, out_path: str) -> DataFrame:
     """``(listing_id, date, available, scraped_at)``: the newest snapshot and
     the log batches after it."""
-    log = spark.read.parquet(f"{out_path}/changes")
+    log = _log(spark, f"{out_path}/changes")
+    if log is None:
+        return spark.createDataFrame([], "listing_id long, date date, available boolean, scraped_at timestamp")
     last = log.agg(F.max("batch_id")).first()[0]
     return decode_table(merge_codes(_changes_before(spark, out_path, last + 1)))
 
 
 def free_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """``(date, free_listings, listings)`` from the count deltas."""
-    deltas = spark.read.parquet(f"{out_path}/deltas")
+    deltas = _log(spark, f"{out_path}/deltas")
+    if deltas is None:
+        return spark.createDataFrame([], "date date, free_listings long, listings long")
     return deltas.groupBy("date").agg(
         F.sum("free_delta").cast("long").alias("free_listings"),
         F.sum("listings_delta").cast("long").alias("listings"),

@@ -81,3 +81,9 @@ def test_replay_after_compaction(spark, tmp_path):
     # batch 2 took a snapshot; replaying it (as after a crash) must give the same result
     cs.fold_batch(spark.createDataFrame(BATCHES[2], SCHEMAS_SPARK), 2, out, with_counts=True, compact_every=2)
     assert sorted(map(tuple, cs.free_counts(spark, out).collect())) == [(NIGHT, 2, 3), (NEXT, 0, 1)]
+
+
+def test_nothing_streamed_yet_is_empty(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert cs.current_state(spark, out).collect() == []
+    assert cs.free_counts(spark, out).collect() == []
