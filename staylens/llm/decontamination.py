@@ -38,7 +38,7 @@ def words_of(text: str | None) -> list[str]:
 
 def _window_rows(texts: pa.Array) -> pa.Array:
     rows: list[list[dict]] = []
-    for _, hashes, _, starts in word_blocks(texts):
+    for _, hashes, starts in word_blocks(texts):
         for row in range(len(starts) - 1):
             own = hashes[starts[row] : starts[row + 1]]
             words = words_of(texts[len(rows)].as_py())
@@ -91,7 +91,7 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _matching_shingles(texts: pa.Array, bits: np.ndarray, widths: list[int]) -> Iterator[tuple]:
     """Per block: first row, where each text's words begin, and per width the text,
     word position and hash of the shingles that pass the filter."""
-    for row, hashes, _, starts in word_blocks(texts):
+    for row, hashes, starts in word_blocks(texts):
         found = []
         for width in widths:
             shingles = shingle_hashes(hashes, width)

@@ -39,7 +39,7 @@ _SPACE = " \t\n\r\x0b\x0c"
 def _repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per text: words, and words within a three-word window that occurs twice or more."""
     words, repeats = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-    for row, hashes, _, starts in word_blocks(texts, SPACED_WORDS):
+    for row, hashes, starts in word_blocks(texts, SPACED_WORDS):
         counts = np.diff(starts)
         words[row : row + len(counts)] = counts
         windows = shingle_hashes(hashes, 3)

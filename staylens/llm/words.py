@@ -85,11 +85,10 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tupl
     return np.concatenate(hashes), np.concatenate(firsts)
 
 
-def word_blocks(texts: pa.Array, codes: np.ndarray = TERMS) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of whole texts: index of the first text, word hashes, each word's
-    first byte within the block, and where each text's words begin (one entry
-    more than texts). A block holds about ``BLOCK_BYTES`` bytes, or one longer
-    text. Nulls count as empty texts.
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts: index of the first text, the UTF-8 bytes, and where
+    each text begins in them (one entry more than texts). A block holds about
+    ``BLOCK_BYTES`` bytes, or one longer text. Nulls count as empty texts.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -99,12 +98,18 @@ def word_blocks(texts: pa.Array, codes: np.ndarray = TERMS) -> Iterator[tuple[in
     row = 0
     while row < len(texts):
         to = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
-        bounds = offsets[row : to + 1] - offsets[row]
-        hashes, firsts = _hash_words(data[offsets[row] : offsets[to]], bounds[:-1][bounds[:-1] < bounds[-1]], codes)
-        yield row, hashes, firsts, np.searchsorted(firsts, bounds)
+        yield row, data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row]
         row = to
 
 
+def word_blocks(texts: pa.Array, codes: np.ndarray = TERMS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The words of each of the ``text_blocks``: index of the first text, word
+    hashes, and where each text's words begin (one entry more than texts)."""
+    for row, data, bounds in text_blocks(texts):
+        hashes, firsts = _hash_words(data, bounds[:-1][bounds[:-1] < bounds[-1]], codes)
+        yield row, hashes, np.searchsorted(firsts, bounds)
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of each run of ``width`` words, by its first word; runs may cross texts."""
     n = len(words) - width + 1
