@@ -29,10 +29,10 @@ from staylens.sources.tables import read_table
 END_ID = 2
 _END = np.uint32(END_ID).astype("<u4").tobytes()
 BLOCK_IDS = 1 << 18
-ROUNDS = 6
+ROUNDS = 5
 LEAST_USES = 24  # a rarer pair is not worth a rule
 _SLOT_BITS = 17
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 
 BLOCKS = (
     "shard int, start_in_shard long, doc_ids array<long>, doc_lengths array<long>, "
@@ -40,9 +40,30 @@ BLOCKS = (
 )
 
 _OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+_MARKS = ".,;:!?"
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 
 
+_BEYOND_LATIN = "\u0250"
+
+
+def _byte_signs() -> dict[int, int]:
+    """The visible character that stands for each byte in a byte-level vocabulary:
+    itself if it is one in Latin-1, else the next one from 256 on."""
+    hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_BYTE_SIGNS = _byte_signs()
+
+
+def _little_endian(ids: list[int]) -> bytes:
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class Encoder(dict):
     """The ids of whole texts, exactly as the ``tokenizers`` library gives them.
 
@@ -56,17 +77,22 @@ class Encoder(dict):
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._marks = {mark: self._encode(mark) for mark in _MARKS}
 
     def _encode(self, text: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
+        return _little_endian(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1] in _MARKS and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            return self[word[:-1]] + self._marks[word[-1]]  # letters and marks are always parted
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        ids = self[word] = self._encode(word if word[0] == "\n" else " " + word)
+        if word.isalpha() and max(word) < _BEYOND_LATIN:  # one piece of text: no need to look for its parts
+            pieces = self._tokenizer.model.tokenize((b" " + word.encode()).decode("latin-1").translate(_BYTE_SIGNS))
+            ids = _little_endian([piece.id for piece in pieces])
+        else:
+            ids = self._encode(word if word[0] == "\n" else " " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -100,24 +126,28 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> tuple[int, np.ndarray, np
     rules, lengths = [], np.ones(first, np.int64)
     for _ in range(ROUNDS):
         pairs = (body[:-1].astype(np.uint64) << np.uint64(32)) | body[1:]
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         held = np.zeros(1 << _SLOT_BITS, np.uint64)
         held[slots] = pairs  # one pair per slot; the others wait for a later round
-        counted = (held[slots] == pairs) & (body[:-1] != end_id)
-        counts = np.bincount(slots[counted], minlength=len(held))
+        counted = np.flatnonzero((held[slots] == pairs) & (body[:-1] != end_id))
+        slots = slots[counted]
+        counts = np.bincount(slots, minlength=len(held))
         chosen = np.flatnonzero(counts >= LEAST_USES)
         if not len(chosen):
             break
         symbols = np.zeros(len(held), np.uint32)
         symbols[chosen] = np.arange(next_symbol, next_symbol + len(chosen))
-        new = np.where(counted, symbols[slots], 0)
-        places = np.flatnonzero(new)
+        new = symbols[slots]
+        places, new = counted[new > 0], new[new > 0]
         # of overlapping pairs in a row, every second one is replaced
         begins = np.r_[True, np.diff(places) > 1]
         run = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
-        places = places[(np.arange(len(places)) - run) % 2 == 0]
-        body[places] = new[places]
-        body = np.delete(body, places + 1)
+        every_second = (np.arange(len(places)) - run) % 2 == 0
+        places = places[every_second]
+        body[places] = new[every_second]
+        left = np.ones(len(body), bool)
+        left[places + 1] = False
+        body = body[left]
         rule = np.stack([held[chosen] >> np.uint64(32), held[chosen] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.int64)
         rules.append(rule)
         lengths = np.r_[lengths, lengths[rule].sum(axis=1)]
