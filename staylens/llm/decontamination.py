@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
+from staylens.llm.bloom import build_filter, passing
 from staylens.llm.staging import stored
 from staylens.llm.words import shingle_hashes, word_blocks
 from staylens.sources.tables import read_table
 
 WINDOW = 10
 SHINGLE = 3
-FILTER_BITS = 1 << 26  # 8 MB, whatever the size of the benchmark
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -62,32 +62,6 @@ _CANDIDATES = StructType().add("n_words", LongType()).add(
 )
 
 
-def _bits(hashes: Column) -> Column:
-    """Two bit numbers per hash, from 1 as the bitmap functions count."""
-    return F.array(*[F.pmod(x, F.lit(FILTER_BITS)) + 1 for x in (hashes, F.shiftright(hashes, 32))])
-
-
-def shingle_filter(hashes: DataFrame) -> np.ndarray:
-    """A Bloom filter over the one column of ``hashes``: ``FILTER_BITS`` bits, built by Spark."""
-    bit = hashes.select(F.explode(_bits(F.col(hashes.columns[0]))).alias("bit"))
-    pieces = bit.groupBy(F.bitmap_bucket_number("bit").alias("piece")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for piece, bits in pieces.collect():
-        out[(piece - 1) * len(bits) : piece * len(bits)] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    def has(bit: np.ndarray) -> np.ndarray:
-        return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-
-    mask = np.uint64(FILTER_BITS - 1)
-    found = np.flatnonzero(has(hashes & mask))
-    return found[has(hashes[found] >> np.uint64(32) & mask)]
-
-
 def _matching_shingles(texts: pa.Array, bits: np.ndarray, widths: list[int]) -> Iterator[tuple]:
     """Per block: first row, where each text's words begin, and per width the text,
     word position and hash of the shingles that pass the filter."""
@@ -95,7 +69,7 @@ def _matching_shingles(texts: pa.Array, bits: np.ndarray, widths: list[int]) ->
         found = []
         for width in widths:
             shingles = shingle_hashes(hashes, width)
-            at = _passes(bits, shingles)
+            at = passing(bits, shingles)
             owner = np.searchsorted(starts, at, "right") - 1
             inside = at + width <= starts[owner + 1]
             found.append((width, owner[inside], at[inside], shingles[at[inside]]))
@@ -115,7 +89,7 @@ def _rarest_shingles(texts: DataFrame, windows: DataFrame, widths: list[int]) ->
     spark = texts.sparkSession
     shingles = windows.groupBy("window").agg(F.any_value("shingles").alias("shingles"), F.any_value("words").alias("words"))
     every = shingles.select("window", "words", F.posexplode("shingles").alias("offset", "shingle"))
-    bits = spark.sparkContext.broadcast(shingle_filter(every.select("shingle")))
+    bits = spark.sparkContext.broadcast(build_filter(every.select("shingle")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +124,7 @@ def find_contamination(
     windows = stored(benchmark_windows(benchmark, item, item_text), "benchmark-windows")
     widths = list(range(1, SHINGLE + 1))
     wanted = stored(_rarest_shingles(docs.select(text), windows, widths), "rarest-shingles")
-    bits = spark.sparkContext.broadcast(shingle_filter(wanted.select("shingle")))
+    bits = spark.sparkContext.broadcast(build_filter(wanted.select("shingle")))
     reach = WINDOW - SHINGLE
 
     @F.arrow_udf(_CANDIDATES)
