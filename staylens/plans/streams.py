@@ -1,6 +1,6 @@
 """Streaming calendar jobs run over a data folder's calendar table.
 
-The calendar file is streamed as it lies in the folder; a production stream
+The calendar table, one file or a folder of files, is streamed as it lies; a production stream
 points :func:`staylens.streaming.calendar_stream.run_calendar_stream` at the
 landing folder of new scrape files instead.
 """
@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources.store import new_output_path
+from staylens.sources.tables import is_folder, table_path
 from staylens.streaming import calendar_stream as cs
 
 
 def _run(spark: SparkSession, tables_dir: str, with_counts: bool, out_path: str | None) -> str:
     out = out_path or new_output_path(spark, "calendar_stream")
-    query = cs.run_calendar_stream(
-        spark, tables_dir, out, f"{out}/_checkpoint", glob="calendar.parquet", with_counts=with_counts
-    )
+    table = table_path(tables_dir, "calendar")
+    # Spark streams folders only, so a single file is picked out of its folder by name
+    source, glob = (table, None) if is_folder(spark, table) else (tables_dir, "calendar.parquet")
+    query = cs.run_calendar_stream(spark, source, out, f"{out}/_checkpoint", glob=glob, with_counts=with_counts)
     query.awaitTermination()
     return out
 

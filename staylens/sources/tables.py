@@ -23,6 +23,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder rather than a single file; a missing path is an error."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(hadoop_path):
+        raise FileNotFoundError(path)
+    return files.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one raw table; filters and projections reach the Parquet reader."""
     return spark.read.parquet(table_path(tables_dir, name))

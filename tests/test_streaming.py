@@ -87,3 +87,17 @@ def test_nothing_streamed_yet_is_empty(spark, tmp_path):
     out = str(tmp_path / "out")
     assert cs.current_state(spark, out).collect() == []
     assert cs.free_counts(spark, out).collect() == []
+
+
+def test_stream_queries_read_a_calendar_of_several_files(spark, tmp_path):
+    from compare import data_dir
+
+    from staylens.plans import availability, streams
+
+    whole = spark.read.parquet(f"{data_dir('sf0.001')}/calendar.parquet")
+    whole.repartition(3).write.parquet(f"{tmp_path}/calendar.parquet")
+    streamed = streams.calendar_upsert_stream(spark, str(tmp_path), f"{tmp_path}/state")
+    batch = availability.calendar_latest_state(spark, data_dir("sf0.001"))
+    assert streamed.count() > 0 and streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        streams.free_listing_counts_stream(spark, f"{tmp_path}/missing")
