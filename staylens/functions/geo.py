@@ -38,7 +38,8 @@ def parse_geometry(geometry: Column) -> Column:
 
     ``polygons`` is parts > rings > vertices > [longitude, latitude]; a Polygon
     becomes one part. Open rings are closed by appending their first vertex.
-    Text that is not a valid Polygon or MultiPolygon gives null polygons.
+    Text that is not a Polygon or MultiPolygon whose rings all have at least
+    four vertices once closed gives null polygons.
     """
     gtype = F.get_json_object(geometry, "$.type")
     coords = F.get_json_object(geometry, "$.coordinates")
@@ -51,7 +52,7 @@ def parse_geometry(geometry: Column) -> Column:
         lambda part: (F.size(part) > 0)
         & F.forall(
             part,
-            lambda ring: (F.size(ring) > 0)
+            lambda ring: (F.size(close_ring(ring)) >= 4)
             & F.forall(ring, lambda v: (F.size(v) >= 2) & v[0].isNotNull() & v[1].isNotNull()),
         ),
     )

@@ -1,8 +1,8 @@
 """Assigning points to neighbourhood polygons.
 
-Shapes are grouped by name (a name carried by two shapes becomes one row with
-all their polygons) and spread over the grid cells their bounding boxes
-touch. A point is joined only with the shapes of its own cell, and the exact
+Polygons are spread over the grid cells their own bounding boxes touch, then
+grouped by cell and name (a name carried by two shapes gets one row in a cell
+that both touch). A point is joined only with the shapes of its own cell, and the exact
 ring test sits inside the join condition of a left outer join: a point gets
 one row per containing name, or a single row with a null name, from one join.
 The shape side is small and fixed, so the adaptive planner broadcasts it and
@@ -12,12 +12,13 @@ shuffled equi-join on the cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geo import polygon_contains, ring_bounds, ring_contains
 
-DEFAULT_CELL_DEGREES = 0.01
+SMALLEST_CELL_DEGREES = 0.01
+MAX_CELLS = 100_000
 
 
 def shape_parts(shapes: DataFrame, geometry: str = "outer") -> DataFrame:
@@ -32,23 +33,30 @@ def shape_parts(shapes: DataFrame, geometry: str = "outer") -> DataFrame:
     return typed.select("neighbourhood", F.explode("polygons").alias("polygon"))
 
 
-def shape_cells(parts: DataFrame, cell: float) -> DataFrame:
-    """``(neighbourhood, polygons, cx, cy)``: each name's polygons per grid cell."""
-    by_name = parts.groupBy("neighbourhood").agg(F.collect_list("polygon").alias("polygons"))
-    outer_rings = F.transform("polygons", lambda p: F.get(p, 0))
-    boxes = F.transform(outer_rings, ring_bounds)
-    bounded = by_name.select(
-        "neighbourhood",
-        "polygons",
-        F.floor(F.array_min(F.transform(boxes, lambda b: b["min_x"])) / cell).cast("long").alias("x0"),
-        F.floor(F.array_min(F.transform(boxes, lambda b: b["min_y"])) / cell).cast("long").alias("y0"),
-        F.floor(F.array_max(F.transform(boxes, lambda b: b["max_x"])) / cell).cast("long").alias("x1"),
-        F.floor(F.array_max(F.transform(boxes, lambda b: b["max_y"])) / cell).cast("long").alias("y1"),
-    )
+def cell_size(parts: DataFrame) -> Column:
+    """Side of the grid cells: the smallest doubling of ``SMALLEST_CELL_DEGREES``
+    at which all polygons together touch at most about ``MAX_CELLS`` cells."""
+    box = ring_bounds(F.get("polygon", 0))
+    sizes = [SMALLEST_CELL_DEGREES * 2**i for i in range(16)]
+    boxes = parts.select((box["max_x"] - box["min_x"]).alias("width"), (box["max_y"] - box["min_y"]).alias("height"))
+    fits = [F.when(F.sum((F.col("width") / s + 2) * (F.col("height") / s + 2)) <= MAX_CELLS, F.lit(s)) for s in sizes]
+    return boxes.agg(F.coalesce(*fits, F.lit(sizes[-1])).alias("cell")).scalar()
+
+
+def shape_cells(parts: DataFrame, cell: Column) -> DataFrame:
+    """``(neighbourhood, polygons, cx, cy)``: per grid cell and name, the
+    polygons of that name whose boxes touch the cell."""
+    box = ring_bounds(F.get("polygon", 0))
+    boxes = parts.select("neighbourhood", "polygon", box.alias("box"), cell.alias("cell"))
+
+    def cells(low: str, high: str) -> Column:
+        return F.explode(F.sequence(*[F.floor(F.col(f"box.{x}") / F.col("cell")).cast("long") for x in (low, high)]))
+
     return (
-        bounded.withColumn("cx", F.explode(F.sequence("x0", "x1")))
-        .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-        .select("neighbourhood", "polygons", "cx", "cy")
+        boxes.withColumn("cx", cells("min_x", "max_x"))
+        .withColumn("cy", cells("min_y", "max_y"))
+        .groupBy("neighbourhood", "cx", "cy")
+        .agg(F.collect_list("polygon").alias("polygons"))
     )
 
 
@@ -56,7 +64,7 @@ def assign(
     points: DataFrame,
     shapes: DataFrame,
     geometry: str = "outer",
-    cell: float = DEFAULT_CELL_DEGREES,
+    cell: float | None = None,
 ) -> DataFrame:
     """Left spatial join of points on shapes.
 
@@ -66,21 +74,20 @@ def assign(
     name, or one row with null when no shape contains the point. Containment
     is strict; with ``geometry="full"`` a point in or on a hole is outside.
     """
-    cells = shape_cells(shape_parts(shapes, geometry), cell)
-    located = points.withColumn("px", F.floor(F.col("longitude") / cell).cast("long")).withColumn(
-        "py", F.floor(F.col("latitude") / cell).cast("long")
+    parts = shape_parts(shapes, geometry)
+    cell = cell_size(parts) if cell is None else F.lit(cell)
+    cells = shape_cells(parts, cell).withColumnRenamed("neighbourhood", "shape_name").withColumnRenamed("polygons", "shape_polygons")
+    located = points.withColumn("cell", cell)
+    located = located.withColumn("px", F.floor(F.col("longitude") / F.col("cell")).cast("long")).withColumn(
+        "py", F.floor(F.col("latitude") / F.col("cell")).cast("long")
     )
-    x, y = located["longitude"], located["latitude"]
+    x, y = F.col("longitude"), F.col("latitude")
     if geometry == "outer":
-        inside = F.exists(cells["polygons"], lambda p: ring_contains(F.get(p, 0), x, y))
+        inside = F.exists("shape_polygons", lambda p: ring_contains(F.get(p, 0), x, y))
     else:
-        inside = F.exists(cells["polygons"], lambda p: polygon_contains(p, x, y))
-    joined = located.join(
-        cells,
-        (located["px"] == cells["cx"]) & (located["py"] == cells["cy"]) & inside,
-        "left",
-    )
-    return joined.select(*[located[c] for c in points.columns], cells["neighbourhood"])
+        inside = F.exists("shape_polygons", lambda p: polygon_contains(p, x, y))
+    joined = located.join(cells, (F.col("px") == F.col("cx")) & (F.col("py") == F.col("cy")) & inside, "left")
+    return joined.select(*points.columns, F.col("shape_name").alias("neighbourhood"))
 
 
 def listing_points(listings: DataFrame, *extra: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import pytest
 from tables import write_tables
 
+from staylens.operators import spatial
 from staylens.plans import neighbourhoods as N
 from staylens.plans import ingest as I
 
@@ -77,3 +78,21 @@ def test_listings_per_neighbourhood_counts_zero(spark, folder):
 def test_confusion(spark, folder):
     got = sorted((r["labelled"], r["assigned"] or "", r["pairs"]) for r in N.assignment_confusion(spark, folder).collect())
     assert got == [("A", "", 1), ("A", "A", 3), ("A", "B", 2)]
+
+
+def test_grid_cells_follow_each_polygon(spark):
+    """Shapes of one name far apart get the cells of their own boxes, and a very
+    large shape does not get very many."""
+
+    def square(x, y, side):
+        return [[[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]]
+
+    rows = [("Downtown", square(-120.0, 45.0, 0.02)), ("Downtown", square(10.0, 50.0, 0.02)), ("Downtown", square(10.01, 50.0, 0.02))]
+    small = spark.createDataFrame(rows, "neighbourhood string, polygon array<array<array<double>>>")
+    assert spatial.shape_cells(small, spatial.cell_size(small)).count() <= 30
+    country = small.union(spark.createDataFrame([("Country", square(-10.0, 40.0, 25.0))], small.schema))
+    assert spatial.shape_cells(country, spatial.cell_size(country)).count() <= spatial.MAX_CELLS
+    shapes = country.selectExpr("neighbourhood", "array(polygon) as polygons")
+    points = spark.createDataFrame([(1, 10.015, 50.01), (2, -119.99, 45.01), (3, 0.0, 0.0)], "listing_id long, longitude double, latitude double")
+    found = spatial.assign(points, shapes, "full").select("listing_id", "neighbourhood").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, "Country"), (1, "Downtown"), (2, "Downtown"), (3, None)]
