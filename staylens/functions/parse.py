@@ -20,14 +20,19 @@ _WS = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{20
 _UNICODE_STRIP = rf"^[{_WS}]+|[{_WS}]+$"
 
 
+# A decimal number, with or without an exponent; white space around it is ignored.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_double(text: Column) -> Column:
-    """Text to double, null when it does not read as a number."""
-    return text.try_cast("double")
+    """Text to a finite double, null when it is not a decimal number (``85d``, ``NaN``)."""
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_price(text: Column) -> Column:
     """``$1,200.00`` to 1200.0: drop ``$`` and ``,``, read as a double, else null."""
-    return F.translate(text, "$,", "").try_cast("double")
+    return parse_double(F.translate(text, "$,", ""))
 
 
 def strip_ascii(text: Column) -> Column:
