@@ -12,7 +12,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -55,26 +55,41 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/outputs/{name}-{uuid.uuid4().hex}"
 
 
-def _flatten_text(df: DataFrame) -> DataFrame:
-    """Tabs and line breaks inside strings would break a line-per-row file."""
+# Characters that would break a line-per-row file, and how they are written.
+_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def _escape(text: Column) -> Column:
+    for plain, written in {"\\": "\\\\", **_ESCAPES}.items():
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _unescape(text: Column) -> Column:
+    def restore(part: Column) -> Column:
+        for plain, written in _ESCAPES.items():
+            part = F.replace(part, F.lit(written), F.lit(plain))
+        return part
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restore), "\\")
+
+
+def _escaped(df: DataFrame) -> DataFrame:
+    """Strings with backslashes, tabs and line breaks escaped, so that a row stays one line."""
     return df.select(
-        [
-            F.regexp_replace(F.col(f.name), r"[\t\n\r]", " ").alias(f.name)
-            if isinstance(f.dataType, StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
+        [_escape(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields]
     )
 
 
 def write_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Headerless tab-separated lines, values unquoted and untrimmed.
+    """Headerless tab-separated lines, values unquoted and untrimmed; tabs, line
+    breaks and backslashes in text are escaped (``\\t``, ``\\n``, ``\\r``, ``\\\\``).
 
     ``single_file`` writes one part file; on an ordered input the order is
     kept, because coalescing concatenates partitions in order. Fails if the
     folder exists.
     """
-    out = _flatten_text(df)
+    out = _escaped(df)
     if single_file:
         out = out.coalesce(1)
     out.write.mode("errorifexists").options(sep="\t", **_TEXT_OPTIONS).csv(path)
@@ -88,7 +103,7 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.text(path).select(
         *[
             F.when(F.get(pieces, i) == NULL_MARKER, F.lit(None))
-            .otherwise(F.get(pieces, i))
+            .otherwise(_unescape(F.get(pieces, i)) if isinstance(f.dataType, StringType) else F.get(pieces, i))
             .cast(f.dataType)
             .alias(f.name)
             for i, f in enumerate(fields)
@@ -98,7 +113,7 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless comma-separated text files; fails if the folder exists."""
-    _flatten_text(df).write.mode("errorifexists").options(sep=",", **_TEXT_OPTIONS).csv(path)
+    _escaped(df).write.mode("errorifexists").options(sep=",", **_TEXT_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
