@@ -39,7 +39,7 @@ def amenity_counts_by_city(listings: DataFrame) -> DataFrame:
 def average_price_by_neighbourhood(assigned: DataFrame) -> DataFrame:
     """``(neighbourhood, listings, average_price)`` from point assignments
     carrying ``price``; a listing in two shapes counts in both."""
-    named = assigned.where(F.col("neighbourhood").isNotNull()).dropDuplicates(["neighbourhood", "listing_id"])
+    named = assigned.where(F.col("neighbourhood").isNotNull())
     return named.groupBy("neighbourhood").agg(
         F.count("price").alias("listings"),
         (F.sum("price") / F.count("price")).alias("average_price"),

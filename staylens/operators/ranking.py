@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.sources.store import new_output_path, write_table
+
 
 def global_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     """Add a dense 1-based position over the whole DataFrame.
@@ -18,12 +20,16 @@ def global_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
+    rows = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
+    # Written once: computed twice, the ranges could get different borders.
+    path = new_output_path(spark, "ranked")
+    write_table(rows, path)
+    sorted_rows = spark.read.schema(rows.schema).parquet(path)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

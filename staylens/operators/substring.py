@@ -37,7 +37,8 @@ def substring_document_frequency(terms: DataFrame, docs: DataFrame, key: str, pr
     containing the term. ``docs`` has ``key`` and ``description``; several rows
     may share a key. Terms found nowhere get no row."""
     cleaned = clean_text(F.coalesce(F.col("description"), F.lit("")), profile)
-    doc_tokens = docs.select(key, F.explode(F.array_distinct(tokenize(cleaned))).alias("token"))
+    # a key's rows repeat most tokens: each pair goes into the join once
+    doc_tokens = docs.select(key, F.explode(F.array_distinct(tokenize(cleaned))).alias("token")).distinct()
     lengths = terms.select(F.array_sort(F.collect_set(F.length("term")))).scalar()
     vocabulary = doc_tokens.select("token").distinct()
     # Subquery values cannot enter a lambda, so the lengths become a column first.
