@@ -29,7 +29,7 @@ from staylens.sources.tables import read_table
 END_ID = 2
 _END = np.uint32(END_ID).astype("<u4").tobytes()
 BLOCK_IDS = 1 << 18
-ROUNDS = 5
+ROUNDS = 3
 LEAST_USES = 24  # a rarer pair is not worth a rule
 _SLOT_BITS = 17
 _CACHED_WORDS = 1_000_000
@@ -76,22 +76,29 @@ class Encoder(dict):
 
     def __init__(self, tokenizer_json: str) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._model = self._tokenizer.model
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._line_feed = self._encode("\n")
         self._marks = {mark: self._encode(mark) for mark in _MARKS}
 
     def _encode(self, text: str) -> bytes:
         return _little_endian(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in _MARKS and word[-2:-1].isascii() and word[-2:-1].isalpha():
-            return self[word[:-1]] + self._marks[word[-1]]  # letters and marks are always parted
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        if word.isalpha() and max(word) < _BEYOND_LATIN:  # one piece of text: no need to look for its parts
-            pieces = self._tokenizer.model.tokenize((b" " + word.encode()).decode("latin-1").translate(_BYTE_SIGNS))
-            ids = _little_endian([piece.id for piece in pieces])
+        if word[-1] in _MARKS and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self._marks[word[-1]]  # letters and marks are always parted
         else:
-            ids = self._encode(word if word[0] == "\n" else " " + word)
+            after_line_feed = word[0] == "\n"
+            letters = word[after_line_feed:]
+            if letters.isalpha() and (letters.isascii() or max(letters) < _BEYOND_LATIN):
+                # letters alone are one part to the tokenizer: its model can have them as they are
+                part = letters.encode() if after_line_feed else b" " + letters.encode()
+                pieces = self._model.tokenize(part.decode("latin-1").translate(_BYTE_SIGNS))
+                ids = self._line_feed * after_line_feed + _little_endian([piece.id for piece in pieces])
+            else:
+                ids = self._encode(word if after_line_feed else " " + word)
         self[word] = ids
         return ids
 
