@@ -5,10 +5,12 @@
     python -m staylens alternatives DATA OUT 1144813 2026-07-08 10 5 10
     python -m staylens assign DATA OUT
     python -m staylens requests DATA OUT
+    python -m staylens import DATA --listings listings.tsv --calendar calendar.tsv --shapes areas.geojson
 
 Outputs go to OUT (which must not exist yet): one tab-separated file for
 keywords and alternatives, tab-separated parts for assignments, a Parquet
-table for the request queue.
+table for the request queue. ``import`` writes text exports and GeoJSON shapes
+as the tables in DATA that the other jobs read.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from staylens.plans import alternatives, keywords, neighbourhoods
+from staylens.plans import alternatives, imports, keywords, neighbourhoods
 
 
 def main(argv=None) -> None:
@@ -46,9 +48,18 @@ def main(argv=None) -> None:
         p.add_argument("data")
         p.add_argument("out")
 
+    files = sub.add_parser("import", help="write exported text files as tables")
+    files.add_argument("out", metavar="data")
+    for name in ("listings", "calendar", "mapping", "labels", "shapes"):
+        files.add_argument(f"--{name}", required=name == "listings")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"staylens {args.job}").getOrCreate()
-    if args.job == "keywords" and args.listing is not None:
+    if args.job == "import":
+        rows = imports.import_text_exports(spark, args.out, args.listings, args.calendar, args.mapping, args.labels)
+        if args.shapes:
+            imports.import_geojson_shapes(spark, args.out, args.shapes)
+    elif args.job == "keywords" and args.listing is not None:
         rows = keywords.write_listing_keywords(spark, args.data, args.listing, args.k, output_path=args.out)
     elif args.job == "keywords":
         rows = keywords.write_neighbourhood_keywords(spark, args.data, args.neighbourhood, args.k, output_path=args.out)
