@@ -1,11 +1,13 @@
-"""A current-state table kept as numbered snapshots.
-
-Each merge writes a complete new snapshot ``version=N`` next to the old ones
-and is committed by Spark's job commit (a ``_SUCCESS`` marker); readers take
-the newest committed snapshot. A merge that would change nothing writes
-nothing, so rerunning on the same input leaves the table as it is. The state
-rows are ``(listing_id, date, code)`` where ``code`` packs scrape time and
-flag (see :mod:`staylens.operators.calendar`), so merging is a ``max``.
+"""A current-state table kept as a snapshot and the changes since.
+
+A merge writes only the rows that it changes, as ``changes=N``; every
+``FOLD_EVERY`` merges a complete new snapshot ``version=N`` takes their place.
+Both are committed by Spark's job commit (a ``_SUCCESS`` marker); readers take
+the newest committed snapshot and the committed changes after it. A merge that
+would change nothing writes nothing, so rerunning on the same input leaves the
+table as it is. The state rows are ``(listing_id, date, code)`` where ``code``
+packs scrape time and flag (see :mod:`staylens.operators.calendar`), so merging
+is a ``max``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 
 from staylens.operators.calendar import decode_table, merge_codes
 
+FOLD_EVERY = 20
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -49,11 +53,21 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     return sorted(found)
 
 
+def _committed(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """Number of the newest snapshot (0 if none) and of the changes after it."""
+    snapshot = max(committed_versions(spark, path), default=0)
+    return snapshot, [n for n in committed_versions(spark, path, "changes") if n > snapshot]
+
+
 def read_codes(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = committed_versions(spark, path)
-    if not versions:
+    snapshot, changes = _committed(spark, path)
+    if not snapshot:
         return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
+    codes = spark.read.parquet(f"{path}/version={snapshot}")
+    if changes:
+        later = spark.read.parquet(*[f"{path}/changes={n}" for n in changes])
+        codes = merge_codes(codes.unionByName(later))
+    return codes
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
@@ -69,22 +83,20 @@ def merge_into_state(spark: SparkSession, coded: DataFrame, path: str) -> DataFr
     """Upsert coded rows into the state table at ``path`` and return the state."""
     incoming = merge_codes(coded)
     current = read_codes(spark, path)
+    snapshot, changes = _committed(spark, path)
+    number = max([snapshot, *changes]) + 1
     if current is None:
-        merged = incoming
-        changed = True
+        rows, target = incoming, f"version={number}"
     else:
-        newer = incoming.alias("i").join(current.alias("c"), ["listing_id", "date"], "left").where(
+        rows = incoming.alias("i").join(current.alias("c"), ["listing_id", "date"], "left").where(
             F.col("c.code").isNull() | (F.col("i.code") > F.col("c.code"))
-        )
-        changed = not newer.isEmpty()
-        merged = merge_codes(current.unionByName(incoming))
-    if changed:
-        versions = committed_versions(spark, path)
-        next_version = (versions[-1] + 1) if versions else 1
-        # Already hash-partitioned by the merge; sorting inside each file by
-        # night keeps row-group statistics tight for night filters without a
-        # second shuffle.
-        merged.sortWithinPartitions("date", "listing_id").write.mode("errorifexists").parquet(
-            f"{path}/version={next_version}"
-        )
+        ).select("listing_id", "date", "i.code")
+        if rows.isEmpty():
+            return read_state(spark, path)
+        target = f"changes={number}"
+        if len(changes) >= FOLD_EVERY:
+            rows, target = merge_codes(current.unionByName(incoming)), f"version={number}"
+    # Already hash-partitioned by the merge; sorting inside each file by night
+    # keeps row-group statistics tight for night filters without a second shuffle.
+    rows.sortWithinPartitions("date", "listing_id").write.mode("errorifexists").parquet(f"{path}/{target}")
     return read_state(spark, path)
