@@ -1,6 +1,6 @@
 """Passages that several documents share, wherever they stand in them.
 
-Every stretch of 40 words is taken as a paragraph, so a passage is found in the
+Every stretch of 36 words is taken as a paragraph, so a passage is found in the
 middle of other text too. The MinHash of a paragraph is its smallest word
 shingle; neighbouring paragraphs mostly have the same one, which leaves one
 anchor for some twenty words. Paragraphs with a common anchor meet: equal ones
@@ -16,9 +16,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructType
 
 from staylens.llm.bloom import build_filter, passing
 from staylens.llm.components import connected_components
@@ -26,20 +26,20 @@ from staylens.llm.staging import stored
 from staylens.llm.words import shingle_hashes, word_blocks
 from staylens.sources.tables import read_table
 
-PARAGRAPH = 40
+PARAGRAPH = 36
 SHINGLE = 5
-STEP = 10  # an anchor's paragraphs begin so many words apart
+STEP = 14  # an anchor's paragraphs begin so many words apart
 SIMILARITY = 0.8
 
 _PLACES = ArrayType(
     StructType()
     .add("anchor", LongType())
     .add("before", IntegerType())
-    .add("around", ArrayType(IntegerType()))
+    .add("around", BinaryType())
     .add("paragraphs", ArrayType(StructType().add("lead", IntegerType()).add("node", LongType()).add("start", IntegerType())))
 )
 _ARROW_PLACE = pa.struct([
-    ("anchor", pa.int64()), ("before", pa.int32()), ("around", pa.list_(pa.int32())),
+    ("anchor", pa.int64()), ("before", pa.int32()), ("around", pa.binary()),
     ("paragraphs", pa.list_(pa.struct([("lead", pa.int32()), ("node", pa.int64()), ("start", pa.int32())]))),
 ])
 
@@ -68,15 +68,24 @@ def _count_anchors(batches):
             yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(times)], ["anchor", "times"])
 
 
-@F.arrow_udf(DoubleType())
-def _jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Jaccard similarity of the shingles of two word lists."""
+def similar_leads(one: bytes, before_one: int, other: bytes, before_other: int) -> list[int]:
+    """How many words before a common anchor those paragraphs begin that are
+    similar enough, given the 16-bit word hashes around it in two texts."""
+    a, b = np.frombuffer(one, "<u2").tolist(), np.frombuffer(other, "<u2").tolist()
+    found = []
+    for lead in range(0, min(before_one, before_other) + 1, STEP):
+        pair = a[before_one - lead :][:PARAGRAPH], b[before_other - lead :][:PARAGRAPH]
+        if min(map(len, pair)) == PARAGRAPH:
+            x, y = (set(zip(*[words[i:] for i in range(SHINGLE)])) for words in pair)
+            if len(x & y) >= SIMILARITY * len(x | y):
+                found.append(lead)
+    return found
 
-    def shingles(words: list[int]) -> set[tuple[int, ...]]:
-        return set(zip(*[words[i:] for i in range(SHINGLE)]))
 
-    pairs = ((shingles(a), shingles(b)) for a, b in zip(one.to_pylist(), other.to_pylist()))
-    return pa.array([len(a & b) / len(a | b) for a, b in pairs], pa.float64())
+@F.arrow_udf(ArrayType(IntegerType()))
+def _similar(one: pa.Array, before_one: pa.Array, other: pa.Array, before_other: pa.Array) -> pa.Array:
+    rows = zip(*[x.to_pylist() for x in (one, before_one, other, before_other)])
+    return pa.array([similar_leads(*row) for row in rows], pa.list_(pa.int32()))
 
 
 def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -85,7 +94,7 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     (the key of the first document that has the passage) and ``removed``, false
     in that document.
 
-    Null and empty texts have no passages, nor have texts of fewer than 40
+    Null and empty texts have no passages, nor have texts of fewer than 36
     words. Rows with the same key count as one document; rows with a null key
     are left out.
     """
@@ -101,14 +110,14 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             rows += [[] for _ in range(len(starts) - 1)]
             owner, at, anchor = anchors(words, starts)
             some = passing(repeated.value, anchor)
-            nodes, short = shingle_hashes(words, PARAGRAPH).view(np.int64), (words >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            nodes, short = shingle_hashes(words, PARAGRAPH).view(np.int64), (words >> np.uint64(48)).astype("<u2")
             for text, place, shingle in zip(owner[some].tolist(), at[some].tolist(), anchor[some].view(np.int64).tolist()):
                 low, high = int(starts[text]), int(starts[text + 1])
                 before = min(place - low, PARAGRAPH - SHINGLE)
                 rows[row + text].append({
                     "anchor": shingle,
                     "before": before,
-                    "around": short[place - before : min(place + PARAGRAPH, high)],
+                    "around": short[place - before : min(place + PARAGRAPH, high)].tobytes(),
                     "paragraphs": [
                         {"lead": lead, "node": int(nodes[place - lead]), "start": place - lead - low}
                         for lead in range(0, before + 1, STEP)
@@ -118,27 +127,41 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         return pa.array(rows, pa.list_(_ARROW_PLACE))
 
     found = stored(keyed.select("key", F.explode(places("text")).alias("place")).select("key", "place.*"), "passage-anchors")
-    paragraphs = found.select("key", "anchor", "before", "around", F.explode("paragraphs").alias("p")).select(
-        "key", "anchor", "p.*", F.slice("around", F.col("before") - F.col("p.lead") + 1, PARAGRAPH).alias("words")
+    # equal paragraphs meet by their hash; the first document that has one keeps it
+    own = found.select("key", F.inline("paragraphs")).drop("lead")
+    nodes = own.groupBy("node").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    shared = stored(nodes.where("first != last").select("node"), "shared-paragraphs")
+
+    # places without an equal paragraph elsewhere are compared with one other place of their anchor
+    equal = spark.sparkContext.broadcast(build_filter(shared))
+
+    @F.arrow_udf(BooleanType())
+    def has_equal(paragraphs: pa.Array) -> pa.Array:
+        out = np.zeros(len(paragraphs), bool)
+        row = np.repeat(np.arange(len(paragraphs)), paragraphs.value_lengths().to_numpy())
+        out[row[passing(equal.value, paragraphs.flatten().field("node").to_numpy().view(np.uint64))]] = True
+        return pa.array(out)
+
+    loose = found.where(~has_equal("paragraphs"))
+    leaders = (
+        found.join(loose.select("anchor").distinct(), "anchor", "left_semi")
+        .groupBy("anchor")
+        .agg(F.min_by(F.struct("key", "before", "around", "paragraphs"), "key").alias("leader"))
     )
+    leads = _similar("around", "before", "leader.around", "leader.before")
+    alike = loose.join(leaders, "anchor").where("key != leader.key").select("paragraphs", "leader", F.explode(leads).alias("lead"))
 
-    # different paragraphs at one anchor are compared with the one that most documents have
-    variants = paragraphs.groupBy("anchor", "lead", "node").agg(F.count("*").alias("n"), F.any_value("words").alias("words"))
-    leaders = variants.groupBy("anchor", "lead").agg(F.max_by(F.struct("node", "words"), F.struct("n", "node")).alias("leader"), F.count("*").alias("variants"))
-    alike = (
-        variants.join(leaders.where("variants > 1"), ["anchor", "lead"])
-        .where("node != leader.node")
-        .where(_jaccard("words", "leader.words") >= SIMILARITY)
-        .select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
-    )
+    def begun(paragraphs: str) -> Column:
+        return F.filter(paragraphs, lambda p: p["lead"] == F.col("lead"))[0]["node"]
+
+    alike = alike.select(begun("paragraphs").alias("a"), begun("leader.paragraphs").alias("b"))
     alike = stored(alike.distinct(), "similar-paragraphs")
-    own = paragraphs.groupBy("key", "node").agg(F.min("start").alias("start"))
-    shared = own.groupBy("node").count().where("count > 1").select("node").union(alike.select("a")).union(alike.select("b")).distinct()
-    hits = stored(own.join(shared, "node"), "shared-paragraphs")
 
     # each cluster of matching paragraphs stays in its first document
-    clusters = connected_components(alike)
-    hits = hits.join(clusters, "node", "left").select("key", "start", F.coalesce("component", "node").alias("component"))
+    clusters = stored(connected_components(alike), "paragraph-clusters")
+    wanted = shared.union(clusters.select("node")).distinct().join(clusters, "node", "left")
+    hits = own.join(wanted, "node").select("key", "start", F.coalesce("component", "node").alias("component"))
+    hits = stored(hits, "passage-hits")
     first = hits.groupBy("component").agg(F.min("key").alias("cluster"))
     hits = hits.join(first, "component")
     in_order = Window.partitionBy("key", "cluster").orderBy("start")

@@ -73,7 +73,7 @@ def test_repeated_passages(spark):
     found = repeated_passages.find_repeated_passages(docs).collect()
     clusters = defaultdict(set)
     for row in found:
-        assert row.removed == (row.doc_id != row.cluster) and row.end - row.start >= 40
+        assert row.removed == (row.doc_id != row.cluster) and row.end - row.start >= 36
         clusters[row.cluster].add(row.doc_id)
     assert clusters[0] == {0, 1, 2} and clusters[3] == {3, 4}
     assert {r.doc_id for r in found} == {0, 1, 2, 3, 4}
