@@ -174,7 +174,7 @@ def find_contamination(
     items = (
         hits.select("doc", "window").distinct().join(windows.select("window", "item").distinct(), "window")
         .groupBy("doc").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    )
+    )
     return (
         scanned.select("doc", "row", F.col("found.n_words").alias("n_words"))
         .join(n_hit, "doc", "left")

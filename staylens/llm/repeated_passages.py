@@ -41,7 +41,7 @@ _PLACES = ArrayType(
 _ARROW_PLACE = pa.struct([
     ("anchor", pa.int64()), ("before", pa.int32()), ("around", pa.binary()),
     ("paragraphs", pa.list_(pa.struct([("lead", pa.int32()), ("node", pa.int64()), ("start", pa.int32())]))),
-])
+])
 
 
 def anchors(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

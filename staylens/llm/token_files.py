@@ -199,7 +199,7 @@ _ARROW_BLOCKS = pa.schema([
     ("shard", pa.int32()), ("start_in_shard", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_lengths", pa.list_(pa.int64())),
     ("first_symbol", pa.int32()), ("rules", pa.binary()), ("rule_lengths", pa.binary()),
     ("symbol_bytes", pa.int32()), ("body", pa.binary()),
-])
+])
 
 
 def token_blocks(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
