@@ -90,7 +90,7 @@ def merge_into_state(spark: SparkSession, coded: DataFrame, path: str) -> DataFr
     else:
         rows = incoming.alias("i").join(current.alias("c"), ["listing_id", "date"], "left").where(
             F.col("c.code").isNull() | (F.col("i.code") > F.col("c.code"))
-        ).select("listing_id", "date", "i.code")
+        ).select("listing_id", "date", "i.code")
         if rows.isEmpty():
             return read_state(spark, path)
         target = f"changes={number}"
