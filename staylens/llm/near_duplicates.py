@@ -7,10 +7,10 @@ Two documents then agree on a place with the probability Jaccard similarity of
 their shingles. Signatures are cut into bands, documents that share a band are
 compared on their exact shingle sets, and linked documents form classes.
 
-Copies are one node, and a band's documents are compared with a few leaders
-first. Only documents that are still in different classes afterwards are
-compared with each other, so large groups of copies cost no quadratic work and
-no link is missed.
+Copies are one node, and a band's documents are compared with one leader first.
+Those still in different classes afterwards are compared if they share one of
+their rarest shingles, which similar documents always do. So large groups of
+copies cost no quadratic work, and no link of a band is missed.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from staylens.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
+LEAST_SHARED = SIMILARITY / (1 + SIMILARITY) - 1e-9  # of the sum of both sizes
 BANDS, ROWS = 25, 5  # a pair at the limit shares a band in 99.99 % of cases
-LEADERS = 2
 
 _SIGNED = (
     StructType()
@@ -103,12 +103,10 @@ def sign_texts(texts: pa.Array) -> pa.Array:
     )
 
 
-def _linked(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
-    pairs = stored(pairs, "pairs")
+def _sets_of(nodes: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of at least the given nodes; a filter spares most others."""
     node_hash = F.xxhash64("node")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(node_hash)
-    bits = pairs.sparkSession.sparkContext.broadcast(build_filter(wanted))
+    bits = nodes.sparkSession.sparkContext.broadcast(build_filter(nodes.select(node_hash)))
 
     @F.arrow_udf(BooleanType())
     def may_be_wanted(hashes: pa.Array) -> pa.Array:
@@ -116,14 +114,19 @@ def _linked(pairs: DataFrame, signed: DataFrame) -> DataFrame:
         out[passing(bits.value, hashes.to_numpy().view(np.uint64))] = True
         return pa.array(out)
 
-    sets = signed.where("node is not null").where(may_be_wanted(node_hash)).select("node", "shingles").dropDuplicates(["node"])
+    known = signed.where("node is not null")
+    return known.where(may_be_wanted(node_hash)).select("node", "shingles").dropDuplicates(["node"])
+
+
+def _linked(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
+    pairs = stored(pairs, "pairs")
+    sets = _sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), signed)
     one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
-    small, large = F.least(F.size("of_a"), F.size("of_b")), F.greatest(F.size("of_a"), F.size("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(one, "a")
         .join(other, "b")
-        .where(small >= SIMILARITY * large)
         .where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared))
         .select("a", "b")
     )
@@ -133,28 +136,62 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _mixed(rows: DataFrame, by: str) -> DataFrame:
+    """The rows of those ``by`` values whose nodes are in different classes."""
+    spread = rows.groupBy(by).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return rows.join(spread.where("low != high").select(by), by)
+
+
+def _rare_shingles(nodes: DataFrame, signed: DataFrame) -> DataFrame:
+    """Per node the fifth of its shingles, and one more, that fewest of the nodes
+    have, each with the number of shingles from there on (``left``).
+
+    Two sets that are similar enough have one of these in common: if they had
+    not, more than a fifth of either would be missing in the other. What they
+    share begins there, so ``left`` must be at least ``LEAST_SHARED`` of both
+    sizes; shingles of which no other holder is small enough are left out.
+    """
+    sets = _sets_of(nodes.select("node"), signed).join(nodes, "node")
+    single = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = single.groupBy("shingle").agg(F.count("*").alias("holders"))
+    ranked = single.join(holders, "shingle").groupBy("node", "component", "size").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
+    )
+    count = F.floor((1 - SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
+    rare = ranked.select("node", "component", "size", F.posexplode(F.slice("ranked", F.lit(1), count)).alias("at", "r"))
+    rare = rare.where("r.holders > 1").select("node", "component", "size", (F.col("size") - F.col("at")).alias("left"), "r.shingle")
+    smallest = rare.groupBy("shingle").agg(F.min("size").alias("smallest"))
+    return rare.join(smallest, "shingle").where(F.col("left") >= LEAST_SHARED * (F.col("size") + F.col("smallest"))).drop("smallest")
+
+
 def _classes(signed: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes with a link."""
     cells = signed.where("node is not null").select("node", F.explode("bands").alias("band")).distinct()
-    leaders = cells.groupBy("band").agg(
-        F.array_distinct(F.array(*[F.min_by("node", F.xxhash64("node", F.lit(i))) for i in range(LEADERS)])).alias("leaders"),
-        F.count("*").alias("n"),
+    sizes = cells.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(cells.join(sizes, "band"), "shared-bands")
+
+    # a band's leader is its node with the most company elsewhere: of a group of
+    # copies mostly the original, to which all others are closest
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    leaders = shared.join(company, "node").groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("leader"))
+    with_leader = stored(
+        shared.join(leaders, "band").where("node != leader").select(*_pair("node", "leader")).distinct(), "leader-pairs"
     )
-    shared = stored(cells.join(leaders.where("n > 1"), "band").select("band", "node", "leaders"), "shared-bands")
-    with_leader = shared.select("node", F.explode("leaders").alias("leader")).where("node != leader")
-    links = stored(_linked(with_leader.select(*_pair("node", "leader")).distinct(), signed), "near-duplicates")
+    links = stored(_linked(with_leader, signed), "near-duplicates")
     classes = connected_components(links)
 
-    # what the leaders have not joined: nodes of one band in different classes
-    placed = shared.select("band", "node").join(classes, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
+    # What the leaders have not joined: nodes of a band in different classes. They
+    # are compared if they share a rare shingle, as all that are similar enough do.
+    placed = shared.select("band", "node").join(classes, "node", "left")
+    placed = _mixed(placed.select("band", "node", F.coalesce("component", "node").alias("component")), "band")
+    rest = stored(placed.select("node", "component").distinct(), "unsettled-nodes")
+    rare = stored(_mixed(_rare_shingles(rest, signed), "shingle"), "rare-shingles")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "left")])
+    apart = rare.join(other, "shingle").where(
+        (F.col("component") < F.col("other_component"))
+        & (F.least("left", "other_left") >= LEAST_SHARED * (F.col("size") + F.col("other_size")))
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-    rest = stored(placed.join(mixed, "band"), "mixed-bands")
-    other = rest.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    apart = rest.join(other, "band").where("component < other_component").select(*_pair("node", "other")).distinct()
-    tested = with_leader.select(*_pair("node", "leader")).distinct()
-    more = _linked(apart.join(tested, ["a", "b"], "left_anti"), signed)
+    more = _linked(apart.select(*_pair("node", "other_node")).distinct().join(with_leader, ["a", "b"], "left_anti"), signed)
     return connected_components(links.union(more))
 
 
