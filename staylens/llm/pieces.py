@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import cache
 from itertools import chain
 
@@ -25,12 +27,20 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from staylens.sources.tables import read_table
 
 BLANK = "▁"  # stands for a blank in pieces
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 100_000
+_BLOCK_IDS = 1 << 17
 _UNKNOWN_PENALTY = 10.0
 _MARKS = ".,;:!?"
 _RUNS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
+def _little_endian(ids: list[int]) -> bytes:
+    found = array("i", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
+
+
 class Codec(dict):
     """Splits texts into piece ids and joins them again.
 
@@ -45,9 +55,13 @@ class Codec(dict):
         self._bytes = {int(known.id_to_piece(i)[3:5], 16): i for i in range(len(known)) if known.is_byte(i)}
         ids = [i for i in range(len(known)) if i not in special and not known.is_byte(i)]
         self._pieces = {i: known.id_to_piece(i) for i in ids}
-        self._values = {i: bytes([b]) for b, i in self._bytes.items()} | {
+        texts = {i: bytes([b]) for b, i in self._bytes.items()} | {
             i: piece.replace(BLANK, " ").encode() for i, piece in self._pieces.items()
         }
+        values = [texts.get(i, b"\xef\xbf\xbd") for i in range(len(known) + 1)]  # the last one: no such id
+        self._text = np.frombuffer(b"".join(values), np.uint8)
+        self._sizes = np.array([len(v) for v in values])
+        self._starts = np.cumsum(self._sizes) - self._sizes
         self._unknown = known.unk_id()
         self._unknown_score = min(map(known.get_score, ids)) - _UNKNOWN_PENALTY
         self._automaton = ahocorasick.Automaton()
@@ -72,9 +86,11 @@ class Codec(dict):
             fillers = [(i, (-1, 1, self._unknown_score)) for i in unknown]
             found = sorted(chain(found, fillers), key=lambda x: x[0])
         for end, (piece, size, score) in found:
-            total = best[end + 1 - size] + score
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (piece, size)
+            end += 1
+            total = best[end - size] + score
+            if total > best[end]:
+                best[end] = total
+                last[end] = piece, size
         ids, at = [], len(word)
         while at:
             piece, size = last[at]
@@ -86,11 +102,11 @@ class Codec(dict):
         if len(self) >= _CACHED_WORDS:
             self.clear()
         if word[-1:] in self._marks and word[-2:-1].isascii() and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + np.array(self.split(word[-1]), "<i4").tobytes()
+            ids = self[word[:-1]] + _little_endian(self.split(word[-1]))
         elif word[:1] == "\n":
-            ids = np.array(self._spelled("\n") + self.split(word[1:]), "<i4").tobytes()
+            ids = _little_endian(self._spelled("\n") + self.split(word[1:]))
         else:
-            ids = np.array(self.split(BLANK + word), "<i4").tobytes()
+            ids = _little_endian(self.split(BLANK + word))
         self[word] = ids
         return ids
 
@@ -105,11 +121,29 @@ class Codec(dict):
             ids += self._spelled(BLANK) if i else []
             for run in _RUNS.findall(part.replace(" ", BLANK)):
                 ids += self.split(run)
-        return np.array(ids, "<i4").tobytes()
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of piece ids, without the blank put before it; unknown ids give U+FFFD."""
-        return b"".join([self._values.get(i, b"\xef\xbf\xbd") for i in ids]).decode("utf-8", "replace")[1:]
+        return _little_endian(ids)
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each row of ids, without the blank put before it.
+
+        Ids that the vocabulary lacks, and bytes that make up no character, give U+FFFD.
+        """
+        lengths = rows.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(lengths)
+        ids = rows.flatten().to_numpy()
+        texts: list[str | None] = []
+        while len(texts) < len(rows):
+            row = len(texts)
+            low = int(ends[row] - lengths[row])
+            to = max(row + 1, int(np.searchsorted(ends, low + _BLOCK_IDS, "right")))
+            block = ids[low : ends[to - 1]]
+            block = np.where((block >= 0) & (block < len(self._sizes)), block, len(self._sizes) - 1)
+            sizes = self._sizes[block]
+            after = np.cumsum(sizes)
+            data = self._text[np.arange(sizes.sum()) + np.repeat(self._starts[block] - after + sizes, sizes)].tobytes()
+            bounds = np.r_[0, after][np.r_[0, ends[row:to] - low]].tolist()
+            texts += [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
 
 @cache
@@ -147,8 +181,7 @@ def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces", output:
 
     @F.arrow_udf(StringType())
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        return pa.array([None if (ids := row.as_py()) is None else codec.decode(ids) for row in rows], pa.string())
+        return _codec(shared.value).decode(rows)
 
     return docs.withColumn(output, decode(F.col(pieces)))
 

@@ -71,9 +71,11 @@ def test_pieces_have_the_best_score_and_give_the_text_back(spark):
 
     for text in _texts(2, 8000):
         ids = np.frombuffer(codec.encode(text), "<i4").tolist()
-        assert codec.decode(ids) == text
+        assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text]
         if "▁" not in text:
             assert score(ids) >= score(unigram.encode(text)), text
+    broken = pa.array([[], None, [3 + 0xC3], [40_000], ids], pa.list_(pa.int32()))
+    assert codec.decode(broken).to_pylist() == ["", None, "", "\ufffd\ufffd", text]
     docs = odd_documents(spark, "Some words,  here", "é" * 10_000)
     restored = pieces.decode_pieces(pieces.encode_pieces(docs, model), model).collect()
     assert len(restored) == 7 and all(r.decoded == r.text for r in restored) and restored[0]["row"] == "kept"
