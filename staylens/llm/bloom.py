@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 1 << 26  # 8 MB
+FILTER_BITS = 1 << 25  # 4 MB
 
 
 def build_filter(hashes: DataFrame) -> np.ndarray:

@@ -62,8 +62,8 @@ def count_in_texts(texts: pa.Array) -> pa.StructArray:
     """The ``COUNTS`` of every text; a null text counts as an empty one."""
     words, repeats = _repeated_words(texts)
     rest = []
-    for text in texts.to_pylist():
-        text = text or ""
+    for value in texts:
+        text = value.as_py() or ""
         lines = [line for line in text.split("\n") if line.strip(_SPACE)]
         rest.append((
             len(text) - sum(map(text.count, _SPACE)),
