@@ -8,7 +8,8 @@ at once, others after a check of their exact Jaccard similarity. Paragraphs
 that match, directly or through others, form a cluster, which is kept in its
 first document and removed from the others: no text disappears altogether.
 
-Any passage of 50 words or more that is equal in two documents is found.
+Any passage of 50 words or more that is equal in two documents is found,
+each time that they have it.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ _ARROW_PLACE = pa.struct([
 
 
 def anchors(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word position and hash of the MinHash shingles of all paragraphs, each once a text."""
+    """Text, word position and hash of every place of the MinHash shingles of all paragraphs."""
     shingles = shingle_hashes(words, SHINGLE)
     inside = PARAGRAPH - SHINGLE + 1
     if len(shingles) < inside:
@@ -54,17 +55,17 @@ def anchors(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     owner = np.searchsorted(starts, begins, "right") - 1
     within = begins + PARAGRAPH <= starts[owner + 1]
     at = np.unique(begins[within] + np.argmin(sliding_window_view(shingles, inside), axis=1)[within])
-    owner = np.searchsorted(starts, at, "right") - 1
-    order = np.lexsort((at, shingles[at], owner))
-    at, owner = at[order], owner[order]
-    first = np.r_[True, (shingles[at][1:] != shingles[at][:-1]) | (owner[1:] != owner[:-1])][: len(at)]
-    return owner[first], at[first], shingles[at[first]]
+    return np.searchsorted(starts, at, "right") - 1, at, shingles[at]
 
 
 def _count_anchors(batches):
     for batch in batches:
         for _, words, starts in word_blocks(batch.column(0)):
-            seen, times = np.unique(anchors(words, starts)[2], return_counts=True)
+            owner, _, anchor = anchors(words, starts)
+            order = np.lexsort((owner, anchor))
+            owner, anchor = owner[order], anchor[order]
+            first = np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])][: len(anchor)]
+            seen, times = np.unique(anchor[first], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(times)], ["anchor", "times"])
 
 

@@ -80,6 +80,30 @@ def test_repeated_passages(spark):
     assert repeated_passages.find_repeated_passages(no_documents(spark)).count() == 0
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    passage, line = prose(50, 50), prose(51, 36)
+    start = " ".join(passage.split(" ")[:20])
+    texts = [
+        f"{prose(52, 40)} {passage} {prose(53, 40)} {passage} {prose(54, 40)}",
+        f"{start} {prose(55, 50)} {start} {prose(56, 40)} {passage} {prose(57, 9)}",
+        " ".join(f"{line} {prose(60 + i, 7)}" for i in range(5)) + f" {passage}",
+        f"{prose(58, 60)} {' '.join(passage.split(' ')[20:])} {prose(59, 60)} {passage}",
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], SCHEMA)
+    covered = defaultdict(set)
+    for row in repeated_passages.find_repeated_passages(docs).collect():
+        covered[row.doc_id] |= set(range(row.start, row.end))
+    width, holders = 45, defaultdict(set)
+    for i, text in enumerate(texts):
+        own = words(text)
+        for at in range(len(own) - width + 1):
+            holders[tuple(own[at : at + width])].add((i, at))
+    shared = [place for places in holders.values() if len({i for i, _ in places}) > 1 for place in places]
+    assert len(shared) == 5 * 6
+    for i, at in shared:
+        assert len(covered[i] & set(range(at, at + width))) >= 33, (i, at)
+
+
 def test_contamination_equals_brute_force(spark):
     item = prose(30, 25)
     items = [(1, item), (10, _changed(item, 3)), (2, "Tiny item"), (3, None), (4, ""), (5, prose(31, 10)), (5, prose(32, 12))]
