@@ -104,7 +104,7 @@ def sign_texts(texts: pa.Array) -> pa.Array:
 
 
 def _sets_of(nodes: DataFrame, signed: DataFrame) -> DataFrame:
-    """``node`` and ``shingles`` of at least the given nodes; a filter spares most others."""
+    """``node``, ``shingles`` and any ``low`` and ``high`` of at least the given nodes; a filter spares most others."""
     node_hash = F.xxhash64("node")
     bits = nodes.sparkSession.sparkContext.broadcast(build_filter(nodes.select(node_hash)))
 
@@ -115,18 +115,24 @@ def _sets_of(nodes: DataFrame, signed: DataFrame) -> DataFrame:
         return pa.array(out)
 
     known = signed.where("node is not null")
-    return known.where(may_be_wanted(node_hash)).select("node", "shingles").dropDuplicates(["node"])
+    known = known.where(may_be_wanted(node_hash))
+    if "low" not in signed.columns:
+        return known.select("node", "shingles").dropDuplicates(["node"])
+    return known.groupBy("node").agg(F.first("shingles").alias("shingles"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def _linked(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
     pairs = stored(pairs, "pairs")
     sets = _sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), signed)
-    one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    ends = [c for c in ("low", "high") if c in signed.columns]
+    one, other = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"of_{x}"), *[F.col(c).alias(f"{c}_{x}") for c in ends]) for x in "ab")
+    apart = F.least("low_a", "low_b") != F.greatest("high_a", "high_b") if ends else F.lit(True)
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(one, "a")
         .join(other, "b")
+        .where(apart)
         .where(shared >= SIMILARITY * (F.size("of_a") + F.size("of_b") - shared))
         .select("a", "b")
     )
@@ -165,11 +171,19 @@ def _rare_shingles(nodes: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _classes(signed: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all nodes with a link."""
+    """``node`` and ``component`` of all documents with a link."""
     cells = signed.where("node is not null").select("node", F.explode("bands").alias("band")).distinct()
     sizes = cells.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(cells.join(sizes, "band"), "shared-bands")
+    return linked_classes(signed, stored(cells.join(sizes, "band"), "shared-bands"))
 
+
+def linked_classes(signed: DataFrame, shared: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all nodes with a link, given the ``shingles`` of
+    each ``node``, and the nodes of each ``band`` with their number ``n``.
+
+    If ``signed`` has the first and last holder of each node (``low``, ``high``),
+    nodes that one holder alone has are not linked with each other.
+    """
     # a band's leader is its node with the most company elsewhere: of a group of
     # copies mostly the original, to which all others are closest
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))

@@ -1,15 +1,18 @@
 """Passages that several documents share, wherever they stand in them.
 
 Every stretch of 36 words is taken as a paragraph, so a passage is found in the
-middle of other text too. The MinHash of a paragraph is its smallest word
-shingle; neighbouring paragraphs mostly have the same one, which leaves one
-anchor for some twenty words. Paragraphs with a common anchor meet: equal ones
-at once, others after a check of their exact Jaccard similarity. Paragraphs
-that match, directly or through others, form a cluster, which is kept in its
-first document and removed from the others: no text disappears altogether.
-
-Any passage of 50 words or more that is equal in two documents is found,
-each time that they have it.
+middle of other text too. The MinHash of a stretch is its smallest word shingle;
+neighbouring ones mostly have the same one, which leaves one anchor for some
+sixteen words. The paragraphs that begin at set distances before an anchor stand
+for all others, in every place that has it. Equal ones match by their hash.
+Different ones match if 80 % of their distinct shingles are the same: each
+distinct paragraph is compared with those that agree with it on a part of the
+shingles, whether or not it has copies. Paragraphs of different documents that
+match, directly or through others, form a cluster, which is kept in its first
+document and removed from the others: no text disappears altogether.
+
+Any passage of 45 words or more that is equal in two documents is found, each
+time that they have it.
 """
 
 from __future__ import annotations
@@ -17,43 +20,46 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from staylens.llm.bloom import build_filter, passing
-from staylens.llm.components import connected_components
+from staylens.llm.near_duplicates import linked_classes
 from staylens.llm.staging import stored
-from staylens.llm.words import shingle_hashes, word_blocks
+from staylens.llm.words import mix, shingle_hashes, word_blocks
 from staylens.sources.tables import read_table
 
 PARAGRAPH = 36
 SHINGLE = 5
-STEP = 14  # an anchor's paragraphs begin so many words apart
-SIMILARITY = 0.8
+SLACK = 3  # words by which similar paragraphs may be shifted
+LEADS = (3, 13, 23)  # an anchor's paragraphs begin so many words before it
+PARTS = 8  # similar paragraphs differ in 7 shingles at most, so one part is the same
 
 _PLACES = ArrayType(
     StructType()
-    .add("anchor", LongType())
-    .add("before", IntegerType())
     .add("around", BinaryType())
-    .add("paragraphs", ArrayType(StructType().add("lead", IntegerType()).add("node", LongType()).add("start", IntegerType())))
+    .add("paragraphs", ArrayType(StructType().add("node", LongType()).add("start", IntegerType())))
 )
 _ARROW_PLACE = pa.struct([
-    ("anchor", pa.int64()), ("before", pa.int32()), ("around", pa.binary()),
-    ("paragraphs", pa.list_(pa.struct([("lead", pa.int32()), ("node", pa.int64()), ("start", pa.int32())]))),
+    ("around", pa.binary()), ("paragraphs", pa.list_(pa.struct([("node", pa.int64()), ("start", pa.int32())])))
 ])
+_SIGNED = ArrayType(
+    StructType().add("node", LongType()).add("bands", ArrayType(LongType())).add("shingles", ArrayType(IntegerType()))
+)
+_ARROW_SIGNED = pa.struct([("node", pa.int64()), ("bands", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
 
 
 def anchors(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, word position and hash of every place of the MinHash shingles of all paragraphs."""
+    """Text, word position and hash of every place of the MinHash shingles of all stretches."""
     shingles = shingle_hashes(words, SHINGLE)
-    inside = PARAGRAPH - SHINGLE + 1
+    stretch = PARAGRAPH - SLACK
+    inside = stretch - SHINGLE + 1
     if len(shingles) < inside:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     begins = np.arange(len(shingles) - inside + 1)
     owner = np.searchsorted(starts, begins, "right") - 1
-    within = begins + PARAGRAPH <= starts[owner + 1]
+    within = (begins + stretch <= starts[owner + 1]) & (starts[owner + 1] - starts[owner] >= PARAGRAPH)
     at = np.unique(begins[within] + np.argmin(sliding_window_view(shingles, inside), axis=1)[within])
     return np.searchsorted(starts, at, "right") - 1, at, shingles[at]
 
@@ -65,28 +71,61 @@ def _count_anchors(batches):
             order = np.lexsort((owner, anchor))
             owner, anchor = owner[order], anchor[order]
             first = np.r_[True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])][: len(anchor)]
-            seen, times = np.unique(anchor[first], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(times)], ["anchor", "times"])
-
-
-def similar_leads(one: bytes, before_one: int, other: bytes, before_other: int) -> list[int]:
-    """How many words before a common anchor those paragraphs begin that are
-    similar enough, given the 16-bit word hashes around it in two texts."""
-    a, b = np.frombuffer(one, "<u2").tolist(), np.frombuffer(other, "<u2").tolist()
-    found = []
-    for lead in range(0, min(before_one, before_other) + 1, STEP):
-        pair = a[before_one - lead :][:PARAGRAPH], b[before_other - lead :][:PARAGRAPH]
-        if min(map(len, pair)) == PARAGRAPH:
-            x, y = (set(zip(*[words[i:] for i in range(SHINGLE)])) for words in pair)
-            if len(x & y) >= SIMILARITY * len(x | y):
-                found.append(lead)
-    return found
+            seen, texts = np.unique(anchor[first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(texts)], ["anchor", "texts"])
+
+
+def sign_paragraphs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of paragraphs given as rows of 16-bit word hashes: a hash of each part of
+    their distinct shingles (0 for an empty part), the sorted shingles, and which
+    of those are the first of their kind in the row."""
+    hashes = np.zeros((len(words), PARAGRAPH - SHINGLE + 1), np.uint64)
+    for k in range(SHINGLE):
+        hashes = mix(hashes * np.uint64(0xD1342543DE82EF95) + words[:, k : k + hashes.shape[1]] + np.uint64(1))
+    shingles = np.sort((hashes >> np.uint64(32)).astype(np.uint32), axis=1)
+    first = np.ones(shingles.shape, bool)
+    first[:, 1:] = shingles[:, 1:] != shingles[:, :-1]
+    spread = np.where(first, mix(shingles.astype(np.uint64) + np.uint64(1)), np.uint64(0))
+    part = shingles % PARTS
+    sums = np.stack([np.where(part == k, spread, np.uint64(0)).sum(axis=1, dtype=np.uint64) for k in range(PARTS)], axis=1)
+    return sums, shingles, first
+
+
+@F.arrow_udf(_SIGNED)
+def _signed(around: pa.Array, paragraphs: pa.Array) -> pa.Array:
+    """The paragraphs of each place with the hashes of their parts and their distinct shingles."""
+    counts = paragraphs.value_lengths().to_numpy()
+    inner = paragraphs.flatten()
+    nodes, begins = inner.field("node").to_numpy(), inner.field("start").to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(around.to_pylist()), "<u2")
+    sizes = np.array([len(x) // 2 for x in around.to_pylist()], np.int64)
+    offsets = np.cumsum(counts) - counts
+    low = np.repeat(begins[offsets] - (np.cumsum(sizes) - sizes), counts)  # a place's first paragraph begins its words
+    bands, shingles, first = sign_paragraphs(data[(begins - low)[:, None] + np.arange(PARAGRAPH)])
+
+    def lists(values: np.ndarray, kept: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(kept.sum(axis=1))], pa.int32()), pa.array(values[kept]))
+
+    rows = pa.StructArray.from_arrays(
+        [pa.array(nodes), lists(bands.view(np.int64), bands != 0), lists(shingles.view(np.int32), first)],
+        fields=list(_ARROW_SIGNED),
+    )
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), rows)
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
-def _similar(one: pa.Array, before_one: pa.Array, other: pa.Array, before_other: pa.Array) -> pa.Array:
-    rows = zip(*[x.to_pylist() for x in (one, before_one, other, before_other)])
-    return pa.array([similar_leads(*row) for row in rows], pa.list_(pa.int32()))
+def _similar_paragraphs(found: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the paragraphs that resemble one of another document."""
+    # places with the same words around them are looked at once
+    known = found.groupBy(F.xxhash64("paragraphs.node").alias("place")).agg(
+        F.first("around").alias("around"), F.first("paragraphs").alias("paragraphs"), F.min("key").alias("low"), F.max("key").alias("high")
+    )
+    known = stored(known.drop("place"), "distinct-places")
+    signed = known.select("low", "high", F.explode(_signed("around", "paragraphs")).alias("s")).select("low", "high", "s.*")
+    cells = signed.select("node", "low", "high", F.explode("bands").alias("band"))
+    cells = cells.groupBy("band", "node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    sizes = cells.groupBy("band").agg(F.count("*").alias("n"), F.min("low").alias("first"), F.max("high").alias("last"))
+    shared = cells.join(sizes.where("n > 1 and first != last").select("band", "n"), "band").select("band", "node", "n")
+    return linked_classes(signed, stored(shared, "shared-parts"))
 
 
 def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,8 +140,8 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     spark = docs.sparkSession
     keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key is not null")
-    times = keyed.select("text").mapInArrow(_count_anchors, "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times"))
-    repeated = spark.sparkContext.broadcast(build_filter(times.where("times > 1").select("anchor")))
+    texts = keyed.select("text").mapInArrow(_count_anchors, "anchor long, texts long").groupBy("anchor").agg(F.sum("texts").alias("texts"))
+    repeated = spark.sparkContext.broadcast(build_filter(texts.where("texts > 1").select("anchor")))
 
     @F.arrow_udf(_PLACES)
     def places(texts: pa.Array) -> pa.Array:
@@ -110,56 +149,25 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         for row, words, starts in word_blocks(texts):
             rows += [[] for _ in range(len(starts) - 1)]
             owner, at, anchor = anchors(words, starts)
-            some = passing(repeated.value, anchor)
+            some = np.sort(passing(repeated.value, anchor))
             nodes, short = shingle_hashes(words, PARAGRAPH).view(np.int64), (words >> np.uint64(48)).astype("<u2")
-            for text, place, shingle in zip(owner[some].tolist(), at[some].tolist(), anchor[some].view(np.int64).tolist()):
-                low, high = int(starts[text]), int(starts[text + 1])
-                before = min(place - low, PARAGRAPH - SHINGLE)
+            for text, place in zip(owner[some].tolist(), at[some].tolist()):
+                low, last = int(starts[text]), int(starts[text + 1]) - PARAGRAPH
+                begins = sorted({min(max(place - lead, low), last) for lead in LEADS})
                 rows[row + text].append({
-                    "anchor": shingle,
-                    "before": before,
-                    "around": short[place - before : min(place + PARAGRAPH, high)].tobytes(),
-                    "paragraphs": [
-                        {"lead": lead, "node": int(nodes[place - lead]), "start": place - lead - low}
-                        for lead in range(0, before + 1, STEP)
-                        if place - lead + PARAGRAPH <= high
-                    ],
+                    "around": short[begins[0] : begins[-1] + PARAGRAPH].tobytes(),
+                    "paragraphs": [{"node": int(nodes[begin]), "start": begin - low} for begin in begins],
                 })
         return pa.array(rows, pa.list_(_ARROW_PLACE))
 
-    found = stored(keyed.select("key", F.explode(places("text")).alias("place")).select("key", "place.*"), "passage-anchors")
+    found = stored(keyed.select("key", F.explode(places("text")).alias("place")).select("key", "place.*"), "passage-places")
     # equal paragraphs meet by their hash; the first document that has one keeps it
-    own = found.select("key", F.inline("paragraphs")).drop("lead")
+    own = found.select("key", F.inline("paragraphs"))
     nodes = own.groupBy("node").agg(F.min("key").alias("first"), F.max("key").alias("last"))
     shared = stored(nodes.where("first != last").select("node"), "shared-paragraphs")
-
-    # places without an equal paragraph elsewhere are compared with one other place of their anchor
-    equal = spark.sparkContext.broadcast(build_filter(shared))
-
-    @F.arrow_udf(BooleanType())
-    def has_equal(paragraphs: pa.Array) -> pa.Array:
-        out = np.zeros(len(paragraphs), bool)
-        row = np.repeat(np.arange(len(paragraphs)), paragraphs.value_lengths().to_numpy())
-        out[row[passing(equal.value, paragraphs.flatten().field("node").to_numpy().view(np.uint64))]] = True
-        return pa.array(out)
-
-    loose = found.where(~has_equal("paragraphs"))
-    leaders = (
-        found.join(loose.select("anchor").distinct(), "anchor", "left_semi")
-        .groupBy("anchor")
-        .agg(F.min_by(F.struct("key", "before", "around", "paragraphs"), "key").alias("leader"))
-    )
-    leads = _similar("around", "before", "leader.around", "leader.before")
-    alike = loose.join(leaders, "anchor").where("key != leader.key").select("paragraphs", "leader", F.explode(leads).alias("lead"))
-
-    def begun(paragraphs: str) -> Column:
-        return F.filter(paragraphs, lambda p: p["lead"] == F.col("lead"))[0]["node"]
-
-    alike = alike.select(begun("paragraphs").alias("a"), begun("leader.paragraphs").alias("b"))
-    alike = stored(alike.distinct(), "similar-paragraphs")
+    clusters = stored(_similar_paragraphs(found), "paragraph-clusters")
 
     # each cluster of matching paragraphs stays in its first document
-    clusters = stored(connected_components(alike), "paragraph-clusters")
     wanted = shared.union(clusters.select("node")).distinct().join(clusters, "node", "left")
     hits = own.join(wanted, "node").select("key", "start", F.coalesce("component", "node").alias("component"))
     hits = stored(hits, "passage-hits")

@@ -104,6 +104,14 @@ def test_every_copy_of_a_passage_is_found(spark):
         assert len(covered[i] & set(range(at, at + width))) >= 33, (i, at)
 
 
+def test_versions_of_a_passage_that_have_copies_are_one_cluster(spark):
+    body = prose(80, 36).split(" ")
+    versions = [" ".join(body), " ".join(["other", *body[1:]]), " ".join([*body[:-2], "another", "end"])]
+    docs = spark.createDataFrame([(i, versions[i // 2], "en", "s") for i in range(6)], SCHEMA)
+    found = repeated_passages.find_repeated_passages(docs).collect()
+    assert {(r.doc_id, r.cluster, r.removed) for r in found} == {(i, 0, i > 0) for i in range(6)}
+
+
 def test_contamination_equals_brute_force(spark):
     item = prose(30, 25)
     items = [(1, item), (10, _changed(item, 3)), (2, "Tiny item"), (3, None), (4, ""), (5, prose(31, 10)), (5, prose(32, 12))]
