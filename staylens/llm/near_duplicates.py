@@ -5,7 +5,9 @@ shingle sends out arrivals at random times, the faster the heavier it is, and
 each arrival falls on one place of the signature; the earliest one there wins.
 Two documents then agree on a place with the probability Jaccard similarity of
 their shingles. Signatures are cut into bands, documents that share a band are
-compared on their exact shingle sets, and linked documents form classes.
+compared on their exact shingle sets, and linked documents form classes. That
+comparison counts each shingle once, so texts that repeat some have bands of
+equal weights too: a line repeated in one text alone hides no link.
 
 Copies are one node, and a band's documents are compared with one leader first.
 Those still in different classes afterwards are compared if they share one of
@@ -88,6 +90,10 @@ def sign_texts(texts: pa.Array) -> pa.Array:
         times = np.diff(np.append(first, len(shingles)))
         shingles, owner = shingles[first], owner[first]
         band_hashes = _bands(signatures(shingles, owner, 1 + np.log(times), n)).view(np.int64)
+        repeats = np.zeros(n, bool)
+        repeats[owner[times > 1]] = True
+        some, nth = repeats[owner], np.cumsum(repeats) - 1
+        equal = _bands(signatures(shingles[some], nth[owner[some]], np.ones(some.sum()), int(repeats.sum()))).view(np.int64)
         bounds = np.searchsorted(owner, np.arange(n + 1))
         sums = [np.r_[np.uint64(0), np.cumsum(mix(shingles ^ np.uint64(salt)))] for salt in (1, 2)]
         identity = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], axis=1)
@@ -95,7 +101,7 @@ def sign_texts(texts: pa.Array) -> pa.Array:
         for i in range(n):
             known = bounds[i] < bounds[i + 1]
             nodes.append(identity[i].tobytes() if known else None)
-            bands.append(band_hashes[i] if known else None)
+            bands.append((np.r_[band_hashes[i], equal[nth[i]]] if repeats[i] else band_hashes[i]) if known else None)
             sets.append(short[bounds[i] : bounds[i + 1]] if known else None)
     return pa.StructArray.from_arrays(
         [pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int32()))],

@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from llm.rows import SCHEMA, no_documents, odd_documents, prose, words
 
 from staylens.llm import decontamination, near_duplicates, repeated_passages
@@ -38,6 +39,15 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((signed[0] == signed[1]).mean() - exact) < 0.04
 
 
+def test_a_line_repeated_in_one_text_alone_hides_no_link():
+    for seed in range(100, 160):
+        base, line = prose(seed, 84), prose(seed + 1000, 14)
+        signed = near_duplicates.sign_texts(pa.array([base, " ".join([base, *[line] * 100])])).to_pylist()
+        one, other = (set(s["shingles"]) for s in signed)
+        assert len(one & other) >= 0.8 * len(one | other)
+        assert set(signed[0]["bands"]) & set(signed[1]["bands"]), seed
+
+
 def test_near_duplicate_classes_equal_brute_force(spark):
     base = prose(1, 300)
     texts = [base, base, _changed(base, 50), _changed(base, 50, 100), _changed(base, 5, 50, 100, 150), prose(2, 300), "four words are enough", "Four words: are enough"]
