@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ TRAINING_ROWS = 3000  # labelled documents of each class that the machine is fit
 DECAY = 0.75  # weight of a triple per letter it reaches over
 REACH = 5  # letters after its first within which a triple must end
 LANDMARKS = 160
+MORE_OFTEN = 10  # times as many of the toxic texts as of the clean ones have a toxic string
 CLASSES = 64
 
 _STEPS = [(a, b) for b in range(2, REACH + 1) for a in range(1, b)]
@@ -185,19 +187,32 @@ def _strings(text: str) -> list[str]:
     return [word for word in words if len(word) > 2]
 
 
-def telling_strings(toxic: list[list[str]], clean: set[str]) -> list[str]:
-    """Strings that toxic texts use in many different places and clean texts never.
+def telling_strings(toxic: list[list[str]], clean: Counter, clean_texts: int) -> list[str]:
+    """Strings that toxic texts use in many different places and clean texts (``clean``: in how many) hardly ever.
 
     Places differ if another string comes before: copies of a text count once.
     So many places are asked for that not one string of the toxic texts would
-    reach the number by chance. The most widely used string comes first.
+    reach the number by chance. A quoted insult or a wrong label does not clear a
+    string: it may be in clean texts if toxic ones have it ``MORE_OFTEN``, and
+    if chance would not deal it out like that. The most widely used comes first.
     """
     before: dict[str, set[str]] = {}
     for words in toxic:
         for previous, word in zip(["", *words], words):
             before.setdefault(word, set()).add(previous)
     least = 3 + int(np.log(len(before) + 1) / np.log(4))
-    found = [(len(places), word) for word, places in before.items() if len(places) >= least and word not in clean]
+    texts = Counter(word for words in toxic for word in set(words))
+    share = len(toxic) / max(len(toxic) + clean_texts, 1)
+
+    def tells(word: str, places: int) -> bool:
+        if word not in clean:
+            return True
+        n, k = min(texts[word], places), clean[word]
+        ways = lgamma(n + k + 1) - lgamma(n + 1) - lgamma(k + 1)
+        by_chance = ways + n * log(share) + log(64 * len(before))
+        return n * clean_texts >= MORE_OFTEN * k * len(toxic) and by_chance < 0
+
+    found = [(len(places), word) for word, places in before.items() if len(places) >= least and tells(word, len(places))]
     return [word for _, word in sorted(found, key=lambda x: (-x[0], x[1]))]
 
 
@@ -209,8 +224,8 @@ def disguised(string: str) -> list[str]:
 def fit(texts: list[str], toxic: list[bool], rounds: int = 3) -> ToxicityModel:
     """Fit the machine on labelled texts.
 
-    Every string of a clean text is clean. Of a toxic text, those strings are
-    toxic that tell it from the clean ones; after each round the machine adds
+    Of a toxic text, those strings are toxic that tell it from the clean ones;
+    all other strings of a clean text are clean; after each round the machine adds
     the toxic texts' own strings that it recognises, and the clean strings that
     it mistakes, and is fitted anew. With one class alone the model finds
     nothing toxic.
@@ -218,7 +233,9 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 3) -> ToxicityModel:
     distinct = sorted(set(zip(texts, toxic)))
     clean = Counter(w for text, bad in distinct if not bad for w in set(_strings(text)))
     bad_texts = [_strings(text) for text, bad in distinct if bad]
-    seeds = telling_strings(bad_texts, set(clean))
+    seeds = telling_strings(bad_texts, clean, len(distinct) - len(bad_texts))
+    for seed in seeds:
+        clean.pop(seed, None)
     if not seeds or not clean:
         return ToxicityModel(np.zeros(CLASSES**3, np.float32), -1.0, 4.0)
     common = [w for w, _ in sorted(clean.items(), key=lambda x: (-x[1], x[0]))]

@@ -111,6 +111,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(no_documents(spark), model).count() == 0
 
 
+def test_quoted_insults_and_wrong_labels_do_not_clear_a_string():
+    texts, toxic = _toxic_corpus(2, 900)
+    for i, insult in enumerate(("idiot", "moron", "stupid", "worthless")):
+        texts[4 * i + 1] += f" {insult}"
+        toxic[4 * i] = False
+    model = toxicity.fit(texts[:600], toxic[:600])
+    predicted = model.score_texts(pa.array(texts[600:])) >= 0.5
+    assert (predicted == np.array(toxic[600:])).mean() > 0.98
+
+
 def test_toxicity_without_both_classes():
     for texts, toxic in ((["some text"], [False]), ([], []), (["some text"], [True])):
         assert toxicity.fit(texts, toxic).score_texts(pa.array(["any text", None])).tolist() < [0.5, 0.5]
