@@ -76,13 +76,14 @@ def _found(texts: pa.Array) -> pa.Array:
 
 
 def find_secrets(
-    docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source", shared_by: int = 3
+    docs: DataFrame, text: str = "text", repository: str = "doc_id", owner: str = "source", shared_by: int = 3, copied_to: int = 10
 ) -> DataFrame:
     """``docs`` without its text, with an array column ``secrets`` in text order.
 
     Each finding has its kind, start and end (code points, end exclusive), the
     SHA-256 of the secret value, the number of distinct repositories and owners
-    that hold the value, and ``live``: false once ``shared_by`` owners hold it.
+    that hold the value, and ``live``: false once ``shared_by`` owners or
+    ``copied_to`` repositories hold it, even those of one owner.
     Null repositories and owners are not counted. One row per input row,
     repeated rows included; an empty or null text has an empty array. A column
     already named ``secrets`` is replaced.
@@ -105,6 +106,7 @@ def find_secrets(
         findings.groupBy("value", who).count().groupBy("value").agg(F.count(who).alias(name))
         for who, name in (("repository", "repositories"), ("owner", "owners"))
     ]
+    live = (F.col("owners") < shared_by) & (F.col("repositories") < copied_to)
     weighed = (
         findings.join(holders[0], "value")
         .join(holders[1], "value")
@@ -112,7 +114,7 @@ def find_secrets(
         .agg(
             F.array_sort(
                 F.collect_list(
-                    F.struct("nth", "finding.*", "repositories", "owners", (F.col("owners") < shared_by).alias("live"))
+                    F.struct("nth", "finding.*", "repositories", "owners", live.alias("live"))
                 )
             ).alias("found")
         )

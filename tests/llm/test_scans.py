@@ -83,6 +83,13 @@ def test_widely_copied_secrets_are_examples(spark):
     assert found[9][0].value == hashlib.sha256(b"onlyoneownerhas1").hexdigest()
 
 
+def test_secrets_copied_within_one_source_are_examples(spark):
+    rows = [(i, "password = fromthemanual1", "en", "src1") for i in range(40)] + [(50, "token: onlyonedocument1", "en", "src1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.secrets[0] for r in secrets.find_secrets(docs).collect()}
+    assert (found[0].owners, found[0].repositories, found[0].live) == (1, 40, False) and found[50].live
+
+
 def test_secrets_of_odd_rows(spark):
     rows = secrets.find_secrets(odd_documents(spark, "secret=abcdefghijklmn", "plain")).collect()
     assert sorted(len(r.secrets) for r in rows) == [0, 0, 0, 0, 1, 1, 1] and rows[0]["row"] == "kept"
