@@ -50,8 +50,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_piece(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of the words ``starts:ends`` of one piece."""
+def hash_runs(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs ``starts:ends`` of letter codes (above 0) of one piece."""
     n = len(letters)
     powers, inverses = (_POWERS, _INVERSES) if n < len(_POWERS) else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
     sums = np.zeros(n + 1, np.uint64)
@@ -77,7 +77,7 @@ def _hash_words(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tupl
         cuts = cuts[cuts > 0]
         stops[cuts - 1] = inside[cuts - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        hashes.append(_hash_piece(letters, starts, ends))
+        hashes.append(hash_runs(letters, starts, ends))
         firsts.append(starts + at)
         at = to
     if not hashes:

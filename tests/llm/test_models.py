@@ -12,7 +12,7 @@ import sentencepiece
 from llm.rows import SCHEMA, no_documents, odd_documents, prose
 from tokenizers import Tokenizer
 
-from staylens.llm import pieces, quality, token_files, toxicity
+from staylens.llm import pieces, quality, token_counts, token_files, toxicity
 
 PARTS = ["a", "the", " ", " ", "  ", "\n", "\n\n", ".", ",", "é", "😀", "!!", "'s", "Hello", "\t", "1", "門", "▁", "\x85", "<|endoftext|>"]
 
@@ -34,6 +34,18 @@ def test_encoder_equals_the_library(tokenizer_json):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_token_counts_equal_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as file:
+        model = file.read()
+    docs = odd_documents(spark, "\n", *_texts(3, 3000), prose(1, 200_000), "é" * 5000, "\n ▁ \x00 <s>")
+    found = token_counts.count_tokens(docs.selectExpr("*", "7 as n_tokens"), model).collect()
+    assert len(found) == docs.count() and found[0]["row"] == "kept"
+    assert all(r.n_tokens == len(library.encode(r.text or "")) for r in found)
+    assert token_counts.count_tokens(no_documents(spark), model).count() == 0
+
+
 def test_grammar_compression_round_trip():
     rng = np.random.default_rng(1)
     for n, ids in ((0, 5), (1, 5), (50_000, 9), (50_000, 2000), (3000, 1)):
