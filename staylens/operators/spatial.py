@@ -19,6 +19,7 @@ from staylens.functions.geo import polygon_contains, ring_bounds, ring_contains
 
 SMALLEST_CELL_DEGREES = 0.01
 MAX_CELLS = 100_000
+CELLS_EACH = 16
 
 
 def shape_parts(shapes: DataFrame, geometry: str = "outer") -> DataFrame:
@@ -35,11 +36,13 @@ def shape_parts(shapes: DataFrame, geometry: str = "outer") -> DataFrame:
 
 def cell_size(parts: DataFrame) -> Column:
     """Side of the grid cells: the smallest doubling of ``SMALLEST_CELL_DEGREES``
-    at which all polygons together touch at most about ``MAX_CELLS`` cells."""
+    at which all polygons together touch at most about ``MAX_CELLS`` cells or, if
+    there are many, ``CELLS_EACH`` cells on average."""
     box = ring_bounds(F.get("polygon", 0))
     sizes = [SMALLEST_CELL_DEGREES * 2**i for i in range(16)]
     boxes = parts.select((box["max_x"] - box["min_x"]).alias("width"), (box["max_y"] - box["min_y"]).alias("height"))
-    fits = [F.when(F.sum((F.col("width") / s + 2) * (F.col("height") / s + 2)) <= MAX_CELLS, F.lit(s)) for s in sizes]
+    most = F.greatest(F.lit(MAX_CELLS), F.count("*") * CELLS_EACH)
+    fits = [F.when(F.sum((F.col("width") / s + 2) * (F.col("height") / s + 2)) <= most, F.lit(s)) for s in sizes]
     return boxes.agg(F.coalesce(*fits, F.lit(sizes[-1])).alias("cell")).scalar()
 
 

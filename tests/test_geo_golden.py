@@ -5,6 +5,7 @@ import json
 import pytest
 from tables import write_tables
 
+from staylens.operators import spatial
 from staylens.operators import spatial
 from staylens.plans import neighbourhoods as N
 from staylens.plans import ingest as I
@@ -96,3 +97,15 @@ def test_grid_cells_follow_each_polygon(spark):
     points = spark.createDataFrame([(1, 10.015, 50.01), (2, -119.99, 45.01), (3, 0.0, 0.0)], "listing_id long, longitude double, latitude double")
     found = spatial.assign(points, shapes, "full").select("listing_id", "neighbourhood").collect()
     assert sorted(map(tuple, found), key=str) == [(1, "Country"), (1, "Downtown"), (2, "Downtown"), (3, None)]
+
+
+def test_grid_cells_follow_the_size_of_many_shapes(spark):
+    ring = "array(array(x, y), array(x + 0.02, y), array(x + 0.02, y + 0.02), array(x, y + 0.02), array(x, y))"
+    squares = spark.range(30_000).selectExpr("string(id) AS name", "id % 200 / 10D AS x", "floor(id / 200) / 10D AS y")
+    shapes = squares.selectExpr("name AS neighbourhood", f"array(array({ring})) AS polygons")
+    parts = spatial.shape_parts(shapes)
+    cells = spatial.shape_cells(parts, spatial.cell_size(parts))
+    assert cells.select("cx", "cy").distinct().count() > 10_000
+    points = squares.selectExpr("int(name) AS listing_id", "x + 0.01 AS longitude", "y + 0.01 AS latitude")
+    found = spatial.assign(points, shapes)
+    assert found.count() == 30_000 and found.where("neighbourhood = listing_id").count() == 30_000

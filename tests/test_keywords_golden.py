@@ -57,7 +57,7 @@ def test_neighbourhood_keywords(spark, corpus_dir):
 
 
 def test_substring_keywords_count_words_inside_words(spark, corpus_dir):
-    rows = [(r["term"], r["score"], r["rank"]) for r in K.substring_listing_keywords(spark, corpus_dir, 1).collect()]
+    rows = [(r["term"], r["score"], r["rank"]) for r in K.substring_listing_keywords(spark, corpus_dir, 1).orderBy("rank").collect()]
     assert rows == [("cozy", pytest.approx(4 / 3), 1), ("bed", pytest.approx(2 / 3), 2), ("room", pytest.approx(4 / 9), 3)]
 
 
