@@ -3,6 +3,12 @@
 Each stage takes the documents that the one before it kept, written as Parquet
 and read again, so a run can be resumed after any stage and a lost executor
 costs no more than its current tasks.
+
+Rows need not be complete. Null and empty texts fail the quality rules. A null
+language or source counts as one of its own, and a row with a null ``doc_id`` is
+judged by its text alone. Rows that repeat a ``doc_id`` are one document and stay or
+go together. Further columns are passed on, whatever their names; one named
+``pieces`` is replaced. An empty table gives an empty table.
 """
 
 from __future__ import annotations
