@@ -243,11 +243,12 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with only the document of smallest ``key`` of each class.
 
-    Rows that share a key are one document and stay or go together.
+    Rows that share a key are one document and stay or go together. Null and
+    empty texts are kept, and so are rows with a null key.
     """
     found = near_duplicate_classes(docs.select(key, text), key, text)
-    copies = stored(found.where(F.col("duplicates.class_id") != F.col(key)).select(F.col(key).alias("copy")).distinct(), "copies")
-    return docs.join(copies, F.col(key) == F.col("copy"), "left_anti")
+    copies = stored(found.where(F.col("duplicates.class_id") != F.col(key)).select(key).distinct(), "copies")
+    return docs.join(copies, key, "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from staylens.sources.tables import read_table
 
 BLANK = "▁"  # stands for a blank in pieces
-_CACHED_WORDS = 100_000
+_CACHED_WORDS = 1_000_000
 _BLOCK_IDS = 1 << 17
 _UNKNOWN_PENALTY = 10.0
 _MARKS = ".,;:!?"
@@ -100,7 +101,8 @@ class Codec(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
-            self.clear()
+            for old in list(islice(self, _CACHED_WORDS // 2)):
+                del self[old]
         if word[-1:] in self._marks and word[-2:-1].isascii() and word[-2:-1].isalpha():
             ids = self[word[:-1]] + _little_endian(self.split(word[-1]))
         elif word[:1] == "\n":
@@ -168,9 +170,13 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", output: str
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        return _list_array([None if (t := x.as_py()) is None else codec.encode(t) for x in texts])
+        try:
+            for texts in batches:
+                yield _list_array([None if (t := x.as_py()) is None else codec.encode(t) for x in texts])
+        finally:
+            codec.clear()  # the worker goes on to other work
 
     return docs.withColumn(output, encode(F.col(text)))
 

@@ -29,7 +29,6 @@ from staylens.sources.tables import read_table
 END_ID = 2
 _END = np.uint32(END_ID).astype("<u4").tobytes()
 BLOCK_IDS = 1 << 18
-ROUNDS = 3
 LEAST_USES = 24  # a rarer pair is not worth a rule
 _SLOT_BITS = 17
 _CACHED_WORDS = 1_000_000
@@ -125,13 +124,13 @@ def compress(ids: np.ndarray, end_id: int = END_ID) -> tuple[int, np.ndarray, np
     """First new symbol, rules (n x 2), expanded length of each rule, and the compressed ids.
 
     Each round counts all neighbouring pairs and gives the frequent ones a new
-    symbol. ``end_id`` is never the left half of a pair, so no symbol reaches
+    symbol, until none is frequent. ``end_id`` is never the left half of a pair, so no symbol reaches
     over the end of a document.
     """
     body = ids.astype(np.uint32)
     first = next_symbol = int(body.max(initial=end_id)) + 1
     rules, lengths = [], np.ones(first, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs = (body[:-1].astype(np.uint64) << np.uint64(32)) | body[1:]
         slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
         held = np.zeros(1 << _SLOT_BITS, np.uint64)

@@ -4,6 +4,8 @@ from llm.rows import prose
 
 import corpus_pipeline
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def test_every_stage_takes_effect(spark, tmp_path):
     # Made-up documents: clean ones, a copy, junk, a benchmark leak and an address.
@@ -17,9 +19,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
         14: None,
     }
     rows = [(i, t, "en", "src", len(t or "")) for i, t in texts.items()]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    rows += [rows[1], (None, prose(70, 90), None, None, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS).selectExpr("*", "'kept' as copy", "1 as node", "2 as row", "3 as counts", "4 as key")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert set(found) == {*clean, 13}
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == [*docs.columns, "pieces"]
+    rows = result.collect()
+    found = {r.doc_id: r for r in rows}
+    assert set(found) == {*clean, 13, None} and len(rows) == len(found) + 1
+    assert all(r["copy"] == "kept" for r in rows)
     assert "[EMAIL]" in found[13].text and found[13].n_chars == len(found[13].text)
     assert all(found[i].text == text and found[i].pieces for i, text in clean.items())
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
