@@ -15,7 +15,7 @@ import sys
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, islice
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from staylens.sources.tables import read_table
 
 BLANK = "▁"  # stands for a blank in pieces
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 300_000  # in two halves; the older one goes when the newer one is full
 _BLOCK_IDS = 1 << 17
 _UNKNOWN_PENALTY = 10.0
 _MARKS = ".,;:!?"
@@ -72,6 +72,7 @@ class Codec(dict):
         self._letters = {piece for piece in self._pieces.values() if len(piece) == 1}
         inside = "\n".join(self._pieces.values())
         self._marks = {m for m in _MARKS if not re.search(f"[A-Za-z]{re.escape(m)}", inside)}
+        self._older: dict[str, bytes] = {}
         if any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self._pieces.values()):
             raise ValueError("a piece of this vocabulary reaches over the end of a word")
 
@@ -100,10 +101,12 @@ class Codec(dict):
         return ids[::-1]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            for old in list(islice(self, _CACHED_WORDS // 2)):
-                del self[old]
-        if word[-1:] in self._marks and word[-2:-1].isascii() and word[-2:-1].isalpha():
+        if len(self) >= _CACHED_WORDS // 2:
+            self._older = dict(self)
+            self.clear()
+        if ids := self._older.get(word):
+            pass  # still in use: it stays with the newer ones
+        elif word[-1:] in self._marks and word[-2:-1].isascii() and word[-2:-1].isalpha():
             ids = self[word[:-1]] + _little_endian(self.split(word[-1]))
         elif word[:1] == "\n":
             ids = _little_endian(self._spelled("\n") + self.split(word[1:]))
@@ -112,6 +115,11 @@ class Codec(dict):
         self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop the words already split."""
+        self.clear()
+        self._older = {}
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, little-endian 32-bit. A blank is put before it, as in training."""
         if not text:
@@ -176,7 +184,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", output: str
             for texts in batches:
                 yield _list_array([None if (t := x.as_py()) is None else codec.encode(t) for x in texts])
         finally:
-            codec.clear()  # the worker goes on to other work
+            codec.forget()  # the worker goes on to other work
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn(output, encode(F.col(text)))
 
