@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from staylens.sources.versioned import committed_children
+from staylens.operators.calendar import decode_table, merge_codes
+from staylens.sources.tables import exists, matching
 
 # Null is written as \N (the usual marker of tab-separated dumps), so an
 # empty string and a missing value stay different.
@@ -148,7 +149,7 @@ def append_once(
     nothing is answered twice and nothing is lost. Returns the result rows.
     """
     def committed():
-        runs = committed_children(spark, path, "run")
+        runs = [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{path}/run=*/_SUCCESS")]
         return spark.read.parquet(*runs) if runs else None
 
     existing = committed()
@@ -158,3 +159,21 @@ def append_once(
     rows = results.unionByName(markers, allowMissingColumns=True)
     rows.write.mode("errorifexists").parquet(f"{path}/run={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
     return committed().where(~F.col(done_marker)).drop(done_marker)
+
+
+def merge_into_state(spark: SparkSession, coded: DataFrame, path: str) -> DataFrame:
+    """Upsert coded calendar rows into the Parquet table at ``path`` and return the current state.
+
+    Only rows newer than what the table has are appended; the state is the newest
+    row per listing and night. So merging the same rows again changes nothing, and
+    a merge stopped half way is completed by the next one.
+    """
+    newer = merge_codes(coded)
+    if exists(spark, f"{path}/*.parquet"):
+        known = merge_codes(spark.read.parquet(path)).withColumnRenamed("code", "known")
+        newer = newer.join(known, ["listing_id", "date"], "left").where("known is null or code > known").drop("known")
+        if newer.isEmpty():
+            return decode_table(merge_codes(spark.read.parquet(path)))
+    # sorted by night, so that a search for one reads few row groups
+    newer.sortWithinPartitions("date", "listing_id").write.mode("append").parquet(path)
+    return decode_table(merge_codes(spark.read.parquet(path)))

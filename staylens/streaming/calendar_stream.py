@@ -1,112 +1,40 @@
-"""Keeping calendar state and free-listing counts current from a stream of
-scrape rows.
-
-Scrape files arriving in a folder are read as a file stream. Each micro-batch
-is folded into two logs, both partitioned by batch id and written with
-``overwrite`` of that batch's folder only, so a batch replayed after a failure
-replaces its own partial output instead of adding to it. The query's
-checkpoint records which files and batches are done, so a restarted stream
-resumes without losing or repeating rows.
-
-* ``changes``: the newest packed code per listing and night seen in the batch.
-  The current state is the ``max`` over all batches, so late, older scrapes
-  can never overwrite newer state and batch order does not matter.
-* ``deltas``: per night, how the number of free listings and of listings with
-  a row changed in this batch, found by comparing each touched key with the
-  state before the batch (batches with a smaller id).
-
-Every ``compact_every`` batches the change log up to that batch is folded into
-a snapshot (``snapshots/upto=N``), so the state before a batch is one snapshot
-plus fewer than ``compact_every`` log batches, however long the stream runs.
+"""Calendar state and last sightings of listings, kept current from a stream of scrape rows.
+
+Scrape files arriving in a folder are read as a file stream. Each micro-batch adds
+its own folder of newest rows to an ordinary Parquet table, partitioned by batch;
+a batch replayed after a failure replaces its own folder only. What holds now is
+one ``max`` over the table, so late, older scrapes never win and the order of
+batches does not matter. The query's checkpoint records which files are done: a
+restarted stream neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.calendar import coded_rows, decode_table, merge_codes
-from staylens.sources.versioned import committed_versions
-
-COMPACT_EVERY = 20
+from staylens.operators.calendar import coded_rows, decode_table, free_counts_from_state, merge_codes
+from staylens.sources.tables import exists
 
 CALENDAR_SCHEMA = "listing_id long, date date, available string, price string, scraped_at timestamp"
+STALE_HOURS = 72
+
+
+def newest_codes(batch: DataFrame) -> DataFrame:
+    """The newest state per listing and night of a batch."""
+    return merge_codes(coded_rows(batch))
+
+
+def last_sightings(batch: DataFrame) -> DataFrame:
+    """``(listing_id, last_seen)``: when each listing of a batch was last scraped."""
+    return batch.groupBy("listing_id").agg(F.max("scraped_at").alias("last_seen"))
 
 
-def calendar_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger=None):
-    reader = spark.readStream.schema(CALENDAR_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
-
-
-def _log(spark: SparkSession, changes_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(changes_path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-
-
-def _changes_before(spark: SparkSession, out_path: str, batch_id: int) -> DataFrame | None:
-    """Codes of all batches before ``batch_id``: the newest snapshot taken at
-    or before it plus the log batches after that snapshot."""
-    snapshots = [n for n in committed_versions(spark, f"{out_path}/snapshots", "upto") if n <= batch_id]
-    log = _log(spark, f"{out_path}/changes")
-    upto = snapshots[-1] if snapshots else 0
-    parts = []
-    if snapshots:
-        parts.append(spark.read.parquet(f"{out_path}/snapshots/upto={upto}"))
-    if log is not None:
-        parts.append(log.where((F.col("batch_id") >= upto) & (F.col("batch_id") < batch_id)).drop("batch_id"))
-    if not parts:
-        return None
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _compact(spark: SparkSession, out_path: str, batch_id: int) -> None:
-    """Fold everything before ``batch_id`` into ``snapshots/upto=batch_id``;
-    a batch replayed after a failure finds its snapshot already committed."""
-    if batch_id in committed_versions(spark, f"{out_path}/snapshots", "upto"):
-        return
-    before = _changes_before(spark, out_path, batch_id)
-    if before is not None:
-        merge_codes(before).write.mode("overwrite").parquet(f"{out_path}/snapshots/upto={batch_id}")
-
-
-def fold_batch(
-    batch: DataFrame, batch_id: int, out_path: str, with_counts: bool, compact_every: int = COMPACT_EVERY
-) -> None:
-    """Fold one micro-batch into the change log (and the count deltas)."""
-    spark = batch.sparkSession
-    changes_path = f"{out_path}/changes"
-    if batch_id > 0 and batch_id % compact_every == 0:
-        _compact(spark, out_path, batch_id)
-    fresh = merge_codes(coded_rows(batch)).persist()
-    if with_counts:
-        before = _changes_before(spark, out_path, batch_id)
-        if before is None:
-            old = fresh.select("listing_id", "date", F.lit(None).cast("long").alias("old"))
-        else:
-            old = merge_codes(before.join(fresh.select("listing_id", "date"), ["listing_id", "date"], "left_semi"))
-            old = fresh.select("listing_id", "date").join(
-                old.withColumnRenamed("code", "old"), ["listing_id", "date"], "left"
-            )
-        compared = fresh.join(old, ["listing_id", "date"]).withColumn("new", F.greatest("code", "old"))
-        was_free = F.coalesce((F.col("old") % 2).cast("long"), F.lit(0))
-        deltas = compared.groupBy("date").agg(
-            F.sum((F.col("new") % 2).cast("long") - was_free).alias("free_delta"),
-            F.count_if(F.col("old").isNull()).alias("listings_delta"),
-        )
-        deltas.write.mode("overwrite").parquet(f"{out_path}/deltas/batch_id={batch_id}")
-    fresh.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
-    fresh.unpersist()
+def add_batch(batch: DataFrame, batch_id: int, out_path: str, newest: Callable[[DataFrame], DataFrame] = newest_codes) -> None:
+    """Write what is newest in a micro-batch as that batch's part of the table."""
+    newest(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
 
 def run_calendar_stream(
@@ -114,38 +42,42 @@ def run_calendar_stream(
     source_dir: str,
     out_path: str,
     checkpoint_path: str,
+    newest: Callable[[DataFrame], DataFrame] = newest_codes,
     glob: str | None = None,
-    with_counts: bool = False,
-    max_files_per_trigger=None,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int = COMPACT_EVERY,
 ):
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    stream = calendar_stream(spark, source_dir, glob, max_files_per_trigger)
+    options = {"pathGlobFilter": glob, "maxFilesPerTrigger": max_files_per_trigger}
+    stream = spark.readStream.schema(CALENDAR_SCHEMA).options(**{k: v for k, v in options.items() if v}).parquet(source_dir)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
-        lambda batch, batch_id: fold_batch(batch, batch_id, out_path, with_counts, compact_every)
+        lambda batch, batch_id: add_batch(batch, batch_id, out_path, newest)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches so far; none before the first one."""
+    # the checkpoint may be there before any batch is
+    if not exists(spark, f"{path}/batch_id=*"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def current_state(spark: SparkSession, out_path: str) -> DataFrame:
-    """``(listing_id, date, available, scraped_at)``: the newest snapshot and
-    the log batches after it."""
-    log = _log(spark, f"{out_path}/changes")
-    if log is None:
-        return spark.createDataFrame([], "listing_id long, date date, available boolean, scraped_at timestamp")
-    last = log.agg(F.max("batch_id")).first()[0]
-    return decode_table(merge_codes(_changes_before(spark, out_path, last + 1)))
+    """``(listing_id, date, available, scraped_at)``: the newest scrape of each listing and night."""
+    return decode_table(merge_codes(_table(spark, out_path, "listing_id long, date date, code long")))
 
 
 def free_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """``(date, free_listings, listings)`` from the count deltas."""
-    deltas = _log(spark, f"{out_path}/deltas")
-    if deltas is None:
-        return spark.createDataFrame([], "date date, free_listings long, listings long")
-    return deltas.groupBy("date").agg(
-        F.sum("free_delta").cast("long").alias("free_listings"),
-        F.sum("listings_delta").cast("long").alias("listings"),
-    )
+    """``(date, free_listings, listings)`` of the current state."""
+    return free_counts_from_state(current_state(spark, out_path))
+
+
+def stale_listings(spark: SparkSession, out_path: str, hours: int = STALE_HOURS) -> DataFrame:
+    """``(listing_id, last_seen)`` of the listings that were last seen more than ``hours`` before
+    the newest scrape of any listing. ``out_path`` is a table of ``last_sightings``."""
+    sightings = _table(spark, out_path, "listing_id long, last_seen timestamp")
+    seen = sightings.groupBy("listing_id").agg(F.max("last_seen").alias("last_seen"))
+    now = sightings.select(F.max("last_seen")).scalar()
+    return seen.where(F.col("last_seen") < now - F.make_interval(hours=F.lit(hours)))

@@ -36,21 +36,18 @@ def write_file(path, rows):
 import pytest
 
 
-@pytest.mark.parametrize("compact_every", [20, 2])
-def test_resume_after_stop_equals_batch_merge(spark, tmp_path, compact_every):
+def test_resume_after_stop_equals_batch_merge(spark, tmp_path):
     source = tmp_path / "landing"
     source.mkdir()
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
     write_file(source / "part-0.parquet", BATCHES[0])
     write_file(source / "part-1.parquet", BATCHES[1])
     # The first run handles two files, one per micro-batch, and stops.
-    cs.run_calendar_stream(spark, str(source), out, checkpoint, with_counts=True, max_files_per_trigger=1,
-                           compact_every=compact_every).awaitTermination()
+    cs.run_calendar_stream(spark, str(source), out, checkpoint, max_files_per_trigger=1).awaitTermination()
     write_file(source / "part-2.parquet", BATCHES[2])
     write_file(source / "part-3.parquet", BATCHES[3])
     # The restarted run resumes from the checkpoint with the two new files.
-    cs.run_calendar_stream(spark, str(source), out, checkpoint, with_counts=True, max_files_per_trigger=1,
-                           compact_every=compact_every).awaitTermination()
+    cs.run_calendar_stream(spark, str(source), out, checkpoint, max_files_per_trigger=1).awaitTermination()
 
     expected_state = latest_state(spark.read.parquet(str(source)))
     got_state = cs.current_state(spark, out)
@@ -58,15 +55,14 @@ def test_resume_after_stop_equals_batch_merge(spark, tmp_path, compact_every):
     counts = sorted(map(tuple, cs.free_counts(spark, out).collect()))
     assert counts == sorted(map(tuple, free_counts_from_state(expected_state).collect()))
     assert counts == [(NIGHT, 2, 3), (NEXT, 0, 1)]
-    assert spark.read.parquet(f"{out}/changes").select("batch_id").distinct().count() == 4
-    assert (tmp_path / "out" / "snapshots" / "upto=2" / "_SUCCESS").exists() == (compact_every == 2)
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 4
 
 
 def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     out = str(tmp_path / "out")
     batch = spark.createDataFrame(BATCHES[0], SCHEMAS_SPARK)
     for _ in range(2):
-        cs.fold_batch(batch, 0, out, with_counts=True)
+        cs.add_batch(batch, 0, out)
     counts = sorted(map(tuple, cs.free_counts(spark, out).collect()))
     assert counts == [(NIGHT, 1, 2), (NEXT, 0, 1)]
 
@@ -74,19 +70,25 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
 SCHEMAS_SPARK = "listing_id long, date date, available string, price string, scraped_at timestamp"
 
 
-def test_replay_after_compaction(spark, tmp_path):
-    out = str(tmp_path / "out")
-    for batch_id, rows in enumerate(BATCHES):
-        cs.fold_batch(spark.createDataFrame(rows, SCHEMAS_SPARK), batch_id, out, with_counts=True, compact_every=2)
-    # batch 2 took a snapshot; replaying it (as after a crash) must give the same result
-    cs.fold_batch(spark.createDataFrame(BATCHES[2], SCHEMAS_SPARK), 2, out, with_counts=True, compact_every=2)
-    assert sorted(map(tuple, cs.free_counts(spark, out).collect())) == [(NIGHT, 2, 3), (NEXT, 0, 1)]
+def test_a_listing_seen_again_is_no_longer_stale(spark, tmp_path):
+    source, out = tmp_path / "landing", str(tmp_path / "seen")
+    source.mkdir()
+
+    def stale_after(name, *rows):
+        write_file(source / name, [(i, NIGHT, "t", None, at(0) + dt.timedelta(hours=hours)) for i, hours in rows])
+        cs.run_calendar_stream(spark, str(source), out, f"{out}/_checkpoint", cs.last_sightings).awaitTermination()
+        return {r.listing_id for r in cs.stale_listings(spark, out).collect()}
+
+    assert stale_after("part-0.parquet", (1, 0), (2, 1), (3, 73)) == {1}
+    assert stale_after("part-1.parquet", (4, 74), (3, 0)) == {1, 2}  # the old row of 3 comes late
+    assert stale_after("part-2.parquet", (1, 74)) == {2}
 
 
 def test_nothing_streamed_yet_is_empty(spark, tmp_path):
     out = str(tmp_path / "out")
     assert cs.current_state(spark, out).collect() == []
     assert cs.free_counts(spark, out).collect() == []
+    assert cs.stale_listings(spark, out).collect() == []
 
 
 def test_stream_queries_read_a_calendar_of_several_files(spark, tmp_path):
