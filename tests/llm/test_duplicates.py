@@ -122,6 +122,24 @@ def test_versions_of_a_passage_that_have_copies_are_one_cluster(spark):
     assert {(r.doc_id, r.cluster, r.removed) for r in found} == {(i, 0, i > 0) for i in range(6)}
 
 
+def test_near_equal_lines_equal_brute_force(spark):
+    texts = []
+    for seed in range(40):
+        line = prose(200 + seed, 60 + seed)
+        texts += [f"{prose(300 + seed, 8)}\n{line}", f"{_changed(line, *range(20, 20 + 9 * (seed % 4), 9))}\n{prose(400 + seed, 50)}"]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate([*texts, None, ""])], SCHEMA)
+    found = {(r.doc_id, r.cluster, r.start, r.end) for r in repeated_passages.find_repeated_passages(docs).collect()}
+    wanted = set()
+    for i in range(0, len(texts), 2):
+        one, other = words(texts[i].split("\n")[1]), words(texts[i + 1].split("\n")[0])
+        a, b = ({tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in (one, other))
+        if len(a & b) >= 0.8 * len(a | b):
+            wanted |= {(i, i, 8, 8 + len(one)), (i + 1, i, 0, len(other))}
+    whole = {row for row in found if row[3] - row[2] >= 60}
+    assert len(wanted) > 40 and len(whole & wanted) >= 0.9 * len(wanted)
+    assert not {row for row in whole - wanted if row[0] != row[1] and row[2] == 0 and row[3] >= 60 + row[0] // 2}
+
+
 def test_contamination_equals_brute_force(spark):
     item = prose(30, 25)
     items = [(1, item), (10, _changed(item, 3)), (2, "Tiny item"), (3, None), (4, ""), (5, prose(31, 10)), (5, prose(32, 12))]
