@@ -32,6 +32,7 @@ from staylens.sources.tables import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 LEAST_SHARED = SIMILARITY / (1 + SIMILARITY) - 1e-9  # of the sum of both sizes
+MOST_APART = (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9  # likewise, shingles that only one of both has
 BANDS, ROWS = 25, 5  # a pair at the limit shares a band in 99.99 % of cases
 
 _SIGNED = (
@@ -154,7 +155,7 @@ def _mixed(rows: DataFrame, by: str) -> DataFrame:
     return rows.join(spread.where("low != high").select(by), by)
 
 
-def _rare_shingles(nodes: DataFrame, signed: DataFrame) -> DataFrame:
+def _rare_shingles(nodes: DataFrame, signed: DataFrame, parities: bool) -> DataFrame:
     """Per node the fifth of its shingles, and one more, that fewest of the nodes
     have, each with the number of shingles from there on (``left``).
 
@@ -162,16 +163,24 @@ def _rare_shingles(nodes: DataFrame, signed: DataFrame) -> DataFrame:
     not, more than a fifth of either would be missing in the other. What they
     share begins there, so ``left`` must be at least ``LEAST_SHARED`` of both
     sizes; shingles of which no other holder is small enough are left out.
+
+    With ``parities``, bit k of ``even`` and ``odd`` says whether the node has an odd
+    number of shingles in the k-th of 128 groups.
     """
     sets = _sets_of(nodes.select("node"), signed).join(nodes, "node")
     single = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = single.groupBy("shingle").agg(F.count("*").alias("holders"))
+    bits = [
+        F.coalesce(F.bit_xor(F.expr(f"if(pmod(shingle, 128) {half} 64, shiftleft(1L, pmod(shingle, 64)), 0L)")), F.lit(0)).alias(name)
+        for half, name in ((("<", "even"), (">=", "odd")) if parities else ())
+    ]
     ranked = single.join(holders, "shingle").groupBy("node", "component", "size").agg(
-        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"), *bits
     )
+    kept = ["node", "component", "size", *(["even", "odd"] if parities else [])]
     count = F.floor((1 - SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
-    rare = ranked.select("node", "component", "size", F.posexplode(F.slice("ranked", F.lit(1), count)).alias("at", "r"))
-    rare = rare.where("r.holders > 1").select("node", "component", "size", (F.col("size") - F.col("at")).alias("left"), "r.shingle")
+    rare = ranked.select(*kept, F.posexplode(F.slice("ranked", F.lit(1), count)).alias("at", "r"))
+    rare = rare.where("r.holders > 1").select(*kept, (F.col("size") - F.col("at")).alias("left"), "r.shingle")
     smallest = rare.groupBy("shingle").agg(F.min("size").alias("smallest"))
     return rare.join(smallest, "shingle").where(F.col("left") >= LEAST_SHARED * (F.col("size") + F.col("smallest"))).drop("smallest")
 
@@ -183,12 +192,13 @@ def _classes(signed: DataFrame) -> DataFrame:
     return linked_classes(signed, stored(cells.join(sizes, "band"), "shared-bands"))
 
 
-def linked_classes(signed: DataFrame, shared: DataFrame) -> DataFrame:
+def linked_classes(signed: DataFrame, shared: DataFrame, parities: bool = False) -> DataFrame:
     """``node`` and ``component`` of all nodes with a link, given the ``shingles`` of
     each ``node``, and the nodes of each ``band`` with their number ``n``.
 
     If ``signed`` has the first and last holder of each node (``low``, ``high``),
-    nodes that one holder alone has are not linked with each other.
+    nodes that one holder alone has are not linked with each other. ``parities``
+    changes no result; for short texts it rules out most unlike pairs early.
     """
     # a band's leader is its node with the most company elsewhere: of a group of
     # copies mostly the original, to which all others are closest
@@ -205,11 +215,14 @@ def linked_classes(signed: DataFrame, shared: DataFrame) -> DataFrame:
     placed = shared.select("band", "node").join(classes, "node", "left")
     placed = _mixed(placed.select("band", "node", F.coalesce("component", "node").alias("component")), "band")
     rest = stored(placed.select("node", "component").distinct(), "unsettled-nodes")
-    rare = stored(_mixed(_rare_shingles(rest, signed), "shingle"), "rare-shingles")
-    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "left")])
+    rare = stored(_mixed(_rare_shingles(rest, signed, parities), "shingle"), "rare-shingles")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in rare.columns if c != "shingle"])
+    # shingles that only one of both has are at least as many as groups of different parity
+    apart_bits = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in ("even", "odd")) if parities else F.lit(0)
     apart = rare.join(other, "shingle").where(
         (F.col("component") < F.col("other_component"))
         & (F.least("left", "other_left") >= LEAST_SHARED * (F.col("size") + F.col("other_size")))
+        & (apart_bits <= MOST_APART * (F.col("size") + F.col("other_size")))
     )
     more = _linked(apart.select(*_pair("node", "other_node")).distinct().join(with_leader, ["a", "b"], "left_anti"), signed)
     return connected_components(links.union(more))

@@ -158,7 +158,7 @@ def _similar_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
         return _by_text(len(texts), blocks, _SET)
 
     sets = texts.select(F.explode(shingle_sets("text")).alias("s")).select("s.*")
-    return linked_classes(stored(sets.dropDuplicates(["node"]), "line-shingles"), shared)
+    return linked_classes(stored(sets.dropDuplicates(["node"]), "line-shingles"), shared, parities=True)
 
 
 def _anchored_paragraphs(keyed: DataFrame) -> DataFrame:
@@ -205,17 +205,16 @@ def find_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     # equal paragraphs are one node; each cluster of matching nodes stays in its first document
     paragraphs = places.withColumn("line", F.lit(False)).union(lines.drop("bands").withColumn("line", F.lit(True)))
     nodes = paragraphs.groupBy("node").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-    nodes = stored(nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")), "paragraph-nodes")
+    nodes = nodes.join(classes, "node", "left").where("first != last or component is not null")
+    nodes = stored(nodes.withColumn("component", F.coalesce("component", "node")), "paragraph-nodes")
     clusters = nodes.groupBy("component").agg(F.min("first").alias("cluster"), F.max("last").alias("last")).where("cluster != last")
     shared = stored(nodes.join(clusters.drop("last"), "component").select("node", "cluster"), "shared-paragraphs")
-    hits = paragraphs.join(shared, "node").select("key", "cluster", "start", "end", "line").distinct()
+    hits = paragraphs.join(shared, "node").select("key", "cluster", "start", "end", "line")
 
     # what lies in a line that an earlier document keeps needs no row of its own
     in_text = Window.partitionBy("key").orderBy("start", F.desc("line"), "end", "cluster").rowsBetween(Window.unboundedPreceding, 0)
     around = F.last(F.when(F.col("line"), F.struct("end", "cluster")), ignorenulls=True).over(in_text)
-    hits = hits.withColumn("around", around).where(
-        "line or around is null or around.end < end or around.cluster > cluster"
-    )
+    hits = hits.withColumn("around", around).where("line or around is null or around.end < end or around.cluster > cluster")
     in_cluster = Window.partitionBy("key", "cluster").orderBy("start", "end", "line")
     before = F.max("end").over(in_cluster.rowsBetween(Window.unboundedPreceding, -1))
     return (
