@@ -45,4 +45,6 @@ def substring_document_frequency(terms: DataFrame, docs: DataFrame, key: str, pr
     with_lengths = vocabulary.select("token", lengths.alias("lengths"))
     pieces = with_lengths.select("token", F.explode(substrings_of_lengths(F.col("token"), F.col("lengths"))).alias("term"))
     hits = pieces.join(terms.distinct(), "term")
-    return doc_tokens.join(hits, "token").groupBy("term").agg(F.count_distinct(key).alias("df"))
+    # Texts take far less room in files than their tokens do as rows, so the size
+    # of the files would have all tokens broadcast.
+    return doc_tokens.hint("merge").join(hits, "token").groupBy("term").agg(F.count_distinct(key).alias("df"))
