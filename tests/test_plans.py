@@ -63,6 +63,13 @@ def broadcast_parts(df):
             yield "\n".join(lines[start:end])
 
 
+@pytest.mark.parametrize("job", [A.alternatives_for_requests],
+                         ids=["alternatives"])
+def test_requests_broadcast_no_amenities_of_all_listings(spark, job):
+    parts = list(broadcast_parts(job(spark, data_dir("sf0.001"))))
+    assert parts and not [part for part in parts if re.search(r"FileScan parquet \[[^]]*amenities", part) and "request_id" not in part]
+
+
 def test_substring_frequency_broadcasts_no_tokens_of_texts(spark):
     docs = inputs.listings(spark, data_dir("sf0.001")).select("listing_id", "description")
     terms = docs.limit(1).select(F.lit("a").alias("term"))
