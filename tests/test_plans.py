@@ -63,8 +63,8 @@ def broadcast_parts(df):
             yield "\n".join(lines[start:end])
 
 
-@pytest.mark.parametrize("job", [A.alternatives_for_requests, A.book_or_suggest_for_requests],
-                         ids=["alternatives", "book_or_suggest"])
+@pytest.mark.parametrize("job", [A.alternatives_for_requests, A.book_or_suggest_for_requests, A.conventional_alternatives_for_requests],
+                         ids=["alternatives", "book_or_suggest", "conventional"])
 def test_requests_broadcast_no_amenities_of_all_listings(spark, job):
     parts = list(broadcast_parts(job(spark, data_dir("sf0.001"))))
     assert parts and not [part for part in parts if re.search(r"FileScan parquet \[[^]]*amenities", part) and "request_id" not in part]
