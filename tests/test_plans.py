@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staylens.operators.substring import substring_document_frequency
 from staylens.plans import alternatives as A
 from staylens.plans import availability as V
+from staylens.plans import calendar_reports as R
 from staylens.plans import inputs
 from staylens.plans import keywords as K
 from staylens.plans import neighbourhoods as N
@@ -76,3 +77,16 @@ def test_substring_frequency_broadcasts_no_tokens_of_texts(spark):
     found = substring_document_frequency(terms, docs, "listing_id", "substring_listing")
     assert not [part for part in broadcast_parts(found) if "listing_id" in part and "description" in part and "token" in part]
     assert found.count() == 1
+
+
+def shuffles(df):
+    """How often a plan deals out rows by keys."""
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("Exchange hashpartitioning")
+
+
+def test_newest_nights_take_one_shuffle_and_no_sort(spark):
+    nights = R.newest_nights(inputs.calendar(spark, data_dir("sf0.001")))
+    assert shuffles(nights) == 1
+    assert "SortAggregate" not in nights._jdf.queryExecution().executedPlan().toString()
