@@ -90,3 +90,7 @@ def test_newest_nights_take_one_shuffle_and_no_sort(spark):
     nights = R.newest_nights(inputs.calendar(spark, data_dir("sf0.001")))
     assert shuffles(nights) == 1
     assert "SortAggregate" not in nights._jdf.queryExecution().executedPlan().toString()
+
+
+def test_booking_changes_take_one_shuffle(spark):
+    assert shuffles(R.booking_changes(spark, data_dir("sf0.001"))) == 1
