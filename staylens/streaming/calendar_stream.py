@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.calendar import coded_rows, decode_table, free_counts_from_state, merge_codes
-from staylens.sources.tables import exists
+from staylens.sources.tables import exists, matching
 
 CALENDAR_SCHEMA = "listing_id long, date date, available string, price string, scraped_at timestamp"
 STALE_HOURS = 72
@@ -66,7 +66,11 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def current_state(spark: SparkSession, out_path: str) -> DataFrame:
     """``(listing_id, date, available, scraped_at)``: the newest scrape of each listing and night."""
-    return decode_table(merge_codes(_table(spark, out_path, "listing_id long, date date, code long")))
+    schema = "listing_id long, date date, code long"
+    batches = matching(spark, f"{out_path}/batch_id=*")
+    if len(batches) == 1:  # a batch has one row per listing and night: nothing to merge
+        return decode_table(spark.read.schema(schema).parquet(*batches))
+    return decode_table(merge_codes(_table(spark, out_path, schema)))
 
 
 def free_counts(spark: SparkSession, out_path: str) -> DataFrame:

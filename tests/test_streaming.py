@@ -103,3 +103,11 @@ def test_stream_queries_read_a_calendar_of_several_files(spark, tmp_path):
     assert streamed.count() > 0 and streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
     with pytest.raises(FileNotFoundError):
         streams.free_listing_counts_stream(spark, f"{tmp_path}/missing")
+
+
+def test_a_single_batch_is_read_without_merging_again(spark, tmp_path):
+    out = str(tmp_path / "out")
+    cs.add_batch(spark.createDataFrame(BATCHES[3], cs.CALENDAR_SCHEMA), 0, out)
+    state = cs.current_state(spark, out)
+    assert "Exchange" not in state._jdf.queryExecution().executedPlan().toString()
+    assert [row["available"] for row in state.collect()] == [True]
