@@ -94,3 +94,12 @@ def test_newest_nights_take_one_shuffle_and_no_sort(spark):
 
 def test_booking_changes_take_one_shuffle(spark):
     assert shuffles(R.booking_changes(spark, data_dir("sf0.001"))) == 1
+
+
+REPORTS = [R.calendar_price_by_city_and_date, R.occupancy_and_income_by_neighbourhood, R.occupancy_totals]
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=[r.__name__ for r in REPORTS])
+def test_calendar_reports_combine_without_sorting(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
