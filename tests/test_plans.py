@@ -103,3 +103,9 @@ REPORTS = [R.calendar_price_by_city_and_date, R.occupancy_and_income_by_neighbou
 def test_calendar_reports_combine_without_sorting(spark, report):
     plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_wanted_nights_are_looked_up_once(spark):
+    answers = A.book_or_suggest_for_requests(spark, data_dir("sf0.001"))
+    # what is left is the search for alternatives
+    assert len(re.findall(r"FileScan parquet .*calendar\.parquet", answers._jdf.queryExecution().sparkPlan().toString())) == 1
