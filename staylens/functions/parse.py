@@ -26,13 +26,15 @@ _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def parse_double(text: Column) -> Column:
     """Text to a finite double, null when it is not a decimal number (``85d``, ``NaN``)."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # in one condition: nested ones would match the pattern twice for every value
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def parse_price(text: Column) -> Column:
     """``$1,200.00`` to 1200.0: drop ``$`` and ``,``, read as a double, else null."""
-    return parse_double(F.translate(text, "$,", ""))
+    bare = F.replace(F.replace(text, F.lit("$"), F.lit("")), F.lit(","), F.lit(""))
+    return parse_double(bare)
 
 
 def strip_ascii(text: Column) -> Column:

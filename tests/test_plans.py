@@ -6,6 +6,7 @@ import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
+from staylens.functions.parse import parse_price
 from staylens.operators.substring import substring_document_frequency
 from staylens.plans import alternatives as A
 from staylens.plans import availability as V
@@ -109,3 +110,8 @@ def test_wanted_nights_are_looked_up_once(spark):
     answers = A.book_or_suggest_for_requests(spark, data_dir("sf0.001"))
     # what is left is the search for alternatives
     assert len(re.findall(r"FileScan parquet .*calendar\.parquet", answers._jdf.queryExecution().sparkPlan().toString())) == 1
+
+
+def test_a_price_is_matched_with_its_pattern_once(spark):
+    prices = inputs.calendar(spark, data_dir("sf0.001")).select(parse_price(F.col("price")).alias("price"))
+    assert prices._jdf.queryExecution().executedPlan().toString().lower().count("rlike") == 1
