@@ -115,3 +115,12 @@ def test_wanted_nights_are_looked_up_once(spark):
 def test_a_price_is_matched_with_its_pattern_once(spark):
     prices = inputs.calendar(spark, data_dir("sf0.001")).select(parse_price(F.col("price")).alias("price"))
     assert prices._jdf.queryExecution().executedPlan().toString().lower().count("rlike") == 1
+
+
+FREE_OR_BOOKED = [R.occupancy_totals]
+
+
+@pytest.mark.parametrize("report", FREE_OR_BOOKED, ids=[r.__name__ for r in FREE_OR_BOOKED])
+def test_flags_of_nights_are_combined_before_the_shuffle(spark, report):
+    plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan
