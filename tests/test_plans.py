@@ -117,7 +117,7 @@ def test_a_price_is_matched_with_its_pattern_once(spark):
     assert prices._jdf.queryExecution().executedPlan().toString().lower().count("rlike") == 1
 
 
-FREE_OR_BOOKED = [R.occupancy_totals]
+FREE_OR_BOOKED = [R.occupancy_and_income_by_neighbourhood, R.occupancy_totals]
 
 
 @pytest.mark.parametrize("report", FREE_OR_BOOKED, ids=[r.__name__ for r in FREE_OR_BOOKED])
