@@ -13,6 +13,7 @@ from staylens.plans import availability as V
 from staylens.plans import calendar_reports as R
 from staylens.plans import inputs
 from staylens.plans import keywords as K
+from staylens.plans import listing_pages as L
 from staylens.plans import neighbourhoods as N
 from staylens.plans import prices as P
 
@@ -124,3 +125,8 @@ FREE_OR_BOOKED = [R.occupancy_and_income_by_neighbourhood, R.occupancy_totals]
 def test_flags_of_nights_are_combined_before_the_shuffle(spark, report):
     plan = report(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_profiles_combine_free_nights_before_the_shuffle(spark):
+    plan = L.listing_profiles(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" not in plan
