@@ -11,7 +11,7 @@ from staylens.operators.substring import substring_document_frequency
 from staylens.plans import alternatives as A
 from staylens.plans import availability as V
 from staylens.plans import calendar_reports as R
-from staylens.plans import inputs
+from staylens.plans import ingest, inputs
 from staylens.plans import keywords as K
 from staylens.plans import listing_pages as L
 from staylens.plans import neighbourhoods as N
@@ -130,3 +130,9 @@ def test_flags_of_nights_are_combined_before_the_shuffle(spark, report):
 def test_profiles_combine_free_nights_before_the_shuffle(spark):
     plan = L.listing_profiles(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_calendar_is_put_in_order_and_freed_of_repeats_with_one_shuffle(spark):
+    ordered = ingest.nights_in_order(inputs.calendar(spark, data_dir("sf0.001")))
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
