@@ -23,8 +23,9 @@ STALE_HOURS = 72
 
 
 def newest_codes(batch: DataFrame) -> DataFrame:
-    """The newest state per listing and night of a batch."""
-    return merge_codes(coded_rows(batch))
+    """The newest state per listing and night of a batch, sorted: most nights of a
+    listing are scraped together, so their rows are alike and take little space."""
+    return merge_codes(coded_rows(batch)).sortWithinPartitions("listing_id", "code", "date")
 
 
 def last_sightings(batch: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tables import SCHEMAS
 
 from staylens.operators.calendar import free_counts_from_state, latest_state
@@ -111,3 +112,13 @@ def test_a_single_batch_is_read_without_merging_again(spark, tmp_path):
     state = cs.current_state(spark, out)
     assert "Exchange" not in state._jdf.queryExecution().executedPlan().toString()
     assert [row["available"] for row in state.collect()] == [True]
+
+
+def test_newest_rows_of_a_batch_are_written_in_order(spark):
+    batch = spark.range(200).selectExpr(
+        "id % 7 as listing_id", "date_add(date'2026-03-01', cast(id * 37 % 100 as int)) as date", "'t' as available",
+        "timestamp_seconds(1771500000 + id % 3) as scraped_at",
+    )
+    rows = cs.newest_codes(batch).withColumn("part", F.spark_partition_id()).collect()
+    order = [(r.part, r.listing_id, r.code, r.date) for r in rows]
+    assert len(rows) > 50 and order == sorted(order)
