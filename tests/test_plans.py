@@ -73,6 +73,11 @@ def test_requests_broadcast_no_amenities_of_all_listings(spark, job):
     assert parts and not [part for part in parts if re.search(r"FileScan parquet \[[^]]*amenities", part) and "request_id" not in part]
 
 
+def test_requests_broadcast_no_names_of_all_listings(spark):
+    parts = list(broadcast_parts(A.conventional_alternatives_for_requests(spark, data_dir("sf0.001"))))
+    assert parts and not [part for part in parts if re.search(r"FileScan parquet \[[^]]*\bname#", part)]
+
+
 def test_substring_frequency_broadcasts_no_tokens_of_texts(spark):
     docs = inputs.listings(spark, data_dir("sf0.001")).select("listing_id", "description")
     terms = docs.limit(1).select(F.lit("a").alias("term"))
