@@ -103,6 +103,13 @@ def test_booking_changes_take_one_shuffle(spark):
     assert shuffles(R.booking_changes(spark, data_dir("sf0.001"))) == 1
 
 
+def test_a_night_is_shuffled_as_one_number_with_its_flag(spark):
+    changes = R.booking_changes(spark, data_dir("sf0.001"))
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan.split("RepartitionByExpression")[1].splitlines()[1]
+    assert "flagged" in dealt and not re.search(r"AS free#|, date#\d+,", dealt)
+
+
 REPORTS = [R.calendar_price_by_city_and_date, R.occupancy_and_income_by_neighbourhood, R.occupancy_totals]
 
 
