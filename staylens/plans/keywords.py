@@ -5,6 +5,8 @@ Default parameters: listing 1144813, neighbourhood ``Quarry Terrace``, k = 100.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from staylens.sources.store import append_once, new_output_path, read_tsv, write
 DEFAULT_LISTING = 1144813
 DEFAULT_NEIGHBOURHOOD = "Quarry Terrace"
 DEFAULT_K = 100
+LISTINGS_PER_TASK = 4000
 
 KEYWORD_SCHEMA = "term string, score double"
 
@@ -199,10 +202,15 @@ def write_neighbourhood_keywords(
 
 
 def listing_keywords_for(docs: DataFrame, corpus: DataFrame, n_docs, k: int) -> DataFrame:
-    """``(listing_id, term, score, rank)`` for the listings of ``docs``."""
-    tf = tfidf.listing_term_frequency(docs, "target")
+    """``(listing_id, term, score, rank)`` for the listings of ``docs``.
+
+    A task counts and ranks the terms of some ``LISTINGS_PER_TASK``, so it needs no
+    more memory when there are more listings.
+    """
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(corpus.count() / LISTINGS_PER_TASK))
+    tf = tfidf.listing_term_frequency(docs.repartition(parts, "listing_id"), "target")
     dfs = tfidf.listing_document_frequency(corpus, "listing_corpus")
-    scored = tfidf.score_terms(tf, dfs, n_docs)
+    scored = tfidf.score_terms(tf, dfs, n_docs).repartition(parts, "listing_id")
     return tfidf.rank_within(scored, "listing_id", k).select("listing_id", "term", "score", F.col("rank").cast("int"))
 
 
